@@ -1,0 +1,258 @@
+"""Tree ensembles trained and applied by Spark tasks.
+
+Trees of a forest are independent, and so are the fits of a cross-validation or a
+parameter search. A job is therefore a set of *fits* (for example one per fold and
+candidate), each split into *batches* of trees. Spark replicates every training row
+and every row to score into the (fit, batch) groups that need it, range-partitions the
+groups over the tasks, and each task grows its batch of trees with the NumPy kernel in
+``tree_kernel`` and scores its rows with them. A task returns, per scored row, the sum
+of its trees' outputs, and per feature the sum of its trees' importances; Spark adds
+these up per fit. Models never travel through the driver.
+
+A task holds the training rows of one fit, so the number of training rows per fit is
+checked against ``LOCAL_FIT_MAX_ROWS`` before a job starts. Random forests, gradient
+boosting and single trees above that size are trained with MLlib's distributed
+learners instead (see ``fit_mllib``).
+
+Determinism: each task sorts its rows by key and seeds every tree from (seed, fit, tree),
+so results do not depend on partitioning or arrival order.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from steerage.models.tree_kernel import TreeSpec, bin_features, cut_points, grow_tree
+
+LOCAL_FIT_MAX_ROWS = 2_000_000
+OUTPUT_SCHEMA = "fit_id int, kind string, key long, idx int, value double, weight double"
+
+
+@dataclass
+class EnsembleSpec:
+    """What to train. ``kind``: forest, extra_trees, tree, gbt or adaboost."""
+
+    kind: str = "forest"
+    task: str = "classification"
+    n_estimators: int = 100
+    max_depth: int | None = None
+    min_samples_split: int = 2
+    max_features: object = "sqrt"  # "sqrt", an int, or None for all features
+    bootstrap: bool = True
+    learning_rate: float = 0.1
+    class_weight: dict | None = None
+    max_bins: int = 32
+    seed: int = 0
+    extra: dict = field(default_factory=dict)
+
+    def resolved_max_features(self, d: int):
+        if self.max_features == "sqrt":
+            return max(1, int(math.sqrt(d)))
+        if self.max_features is None:
+            return None
+        return min(int(self.max_features), d)
+
+
+def _rng(seed: int, fit_id: int, tree: int) -> np.random.Generator:
+    return np.random.default_rng([int(seed) & 0xFFFFFFFF, int(fit_id), int(tree)])
+
+
+def _sample_weights(spec: EnsembleSpec, y: np.ndarray, n: int, rng) -> np.ndarray:
+    w = np.ones(n)
+    if spec.bootstrap:
+        w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+    if spec.class_weight:
+        cw = np.array([spec.class_weight.get(int(c), 1.0) for c in range(int(y.max()) + 1)]) if len(y) else np.ones(1)
+        w = w * cw[y.astype(np.int64)]
+    return w
+
+
+def _tree_spec(spec: EnsembleSpec, d: int, task: str | None = None, **kw) -> TreeSpec:
+    return TreeSpec(
+        task=task or spec.task,
+        splitter="random" if spec.kind == "extra_trees" else "best",
+        max_features=kw.get("max_features", spec.resolved_max_features(d)),
+        min_samples_split=spec.min_samples_split,
+        max_depth=kw.get("max_depth", spec.max_depth),
+        n_classes=2,
+    )
+
+
+def _normalized(v: np.ndarray) -> np.ndarray:
+    s = v.sum()
+    return v / s if s > 0 else v
+
+
+def train_and_score(spec: EnsembleSpec, X, y, Xs, fit_id: int, trees: range):
+    """Grow ``trees`` of one fit on (X, y); return (sum of scores on Xs, importance sums, n)."""
+    n, d = X.shape
+    cuts = cut_points(X, spec.max_bins)
+    Xb = bin_features(X, cuts)
+    score = np.zeros(len(Xs))
+    importance = np.zeros(d)
+    if spec.kind in ("forest", "extra_trees", "tree"):
+        for t in trees:
+            rng = _rng(spec.seed, fit_id, t)
+            w = _sample_weights(spec, y, n, rng)
+            tree = grow_tree(X, y, w, _tree_spec(spec, d), rng, cuts, Xb)
+            out = tree.predict(Xs)
+            score += out[:, 1] if spec.task == "classification" else out[:, 0]
+            importance += _normalized(tree.importance)
+        return score, importance, len(trees)
+    if spec.kind == "gbt":
+        rng = _rng(spec.seed, fit_id, 0)
+        w = np.ones(n)
+        if spec.task == "classification":
+            p = min(max(y.mean(), 1e-12), 1 - 1e-12)
+            f0 = math.log(p / (1 - p))
+        else:
+            f0 = float(y.mean())
+        Fx, Fs = np.full(n, f0), np.full(len(Xs), f0)
+        tspec = _tree_spec(spec, d, task="regression")
+        for _ in range(spec.n_estimators):
+            if spec.task == "classification":
+                prob = 1.0 / (1.0 + np.exp(-Fx))
+                resid = y - prob
+            else:
+                resid = y - Fx
+            tree = grow_tree(X, resid, w, tspec, rng, cuts, Xb)
+            if spec.task == "classification":
+                leaves = tree.leaf_index(X)
+                num = np.bincount(leaves, weights=resid, minlength=len(tree.feature))
+                den = np.bincount(leaves, weights=prob * (1 - prob), minlength=len(tree.feature))
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    tree.value[:, 0] = np.where(den > 1e-150, num / den, 0.0)
+            Fx += spec.learning_rate * tree.predict(X)[:, 0]
+            Fs += spec.learning_rate * tree.predict(Xs)[:, 0]
+            importance += tree.importance
+        score = 1.0 / (1.0 + np.exp(-Fs)) if spec.task == "classification" else Fs
+        return score, importance, 1
+    if spec.kind == "adaboost":
+        rng = _rng(spec.seed, fit_id, 0)
+        w = np.full(n, 1.0 / n)
+        margin = np.zeros(len(Xs))
+        eps = np.finfo(float).eps
+        stump = replace(_tree_spec(spec, d, max_features=None, max_depth=1))
+        stump.min_samples_split = 2
+        for _ in range(spec.n_estimators):
+            tree = grow_tree(X, y, w, stump, rng, cuts, Xb)
+            proba = np.clip(tree.predict(X), eps, None)
+            logp = np.log(proba)
+            # Real-valued boosting for two classes: y coded +1 / -1 over the two columns.
+            coded = np.where(np.arange(2)[None, :] == y[:, None], 1.0, -1.0)
+            w = w * np.exp(-spec.learning_rate * 0.5 * (coded * logp).sum(axis=1))
+            total = w.sum()
+            if not np.isfinite(total) or total <= 0:
+                break
+            w /= total
+            ps = np.log(np.clip(tree.predict(Xs), eps, None))
+            margin += ps[:, 1] - ps[:, 0]
+            if tree.feature[0] >= 0:
+                importance[tree.feature[0]] += 1.0
+        return margin, importance, 1
+    raise ValueError(f"unknown ensemble kind {spec.kind}")
+
+
+def _worker(spec_by_fit: dict, features: list, label: str, key: str, batches_by_fit: dict):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        fit_id = int(pdf["_fit"].iloc[0])
+        batch = int(pdf["_batch"].iloc[0])
+        spec = spec_by_fit[fit_id]
+        pdf = pdf.sort_values(["_role", key], kind="stable")
+        tr = pdf[pdf["_role"] == 0]
+        sc = pdf[pdf["_role"] == 1]
+        X = tr[features].to_numpy(dtype=float)
+        y = tr[label].to_numpy(dtype=float)
+        if spec.task == "classification":
+            y = y.astype(np.int64)
+        Xs = sc[features].to_numpy(dtype=float)
+        n_batches = batches_by_fit[fit_id]
+        if spec.kind in ("forest", "extra_trees", "tree"):
+            per = -(-spec.n_estimators // n_batches)
+            trees = range(batch * per, min(spec.n_estimators, (batch + 1) * per))
+        else:
+            trees = range(1)
+        if len(X) == 0 or len(trees) == 0:
+            return pd.DataFrame(columns=["fit_id", "kind", "key", "idx", "value", "weight"])
+        score, importance, count = train_and_score(spec, X, y, Xs, fit_id, trees)
+        preds = pd.DataFrame(
+            {"fit_id": fit_id, "kind": "score", "key": sc[key].to_numpy(dtype=np.int64), "idx": -1, "value": score, "weight": float(count)}
+        )
+        imps = pd.DataFrame(
+            {"fit_id": fit_id, "kind": "importance", "key": -1, "idx": np.arange(len(features)), "value": importance, "weight": float(count)}
+        )
+        return pd.concat([preds, imps], ignore_index=True)
+
+    return run
+
+
+@dataclass
+class Fit:
+    """One model to train: rows where ``train`` holds train it, rows where ``score`` holds are scored."""
+
+    fit_id: int
+    spec: EnsembleSpec
+    train: object  # Column
+    score: object  # Column
+    batches: int = 1
+
+
+def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[Fit]) -> tuple[DataFrame, DataFrame]:
+    """Train every fit and return (scores: fit_id, key, score; importances: fit_id, idx, importance).
+
+    A forest's score is the mean of its trees' outputs; a boosted model's score is its
+    probability (classification), value (regression) or margin (stumps).
+    """
+    sizes = rows.agg(*[F.count(F.when(f.train, F.lit(1))).alias(f"f{f.fit_id}") for f in fits]).first()
+    for f in fits:
+        if sizes[f"f{f.fit_id}"] > LOCAL_FIT_MAX_ROWS:
+            raise ValueError(
+                f"fit {f.fit_id} has {sizes[f'f{f.fit_id}']} training rows, above the per-task limit "
+                f"{LOCAL_FIT_MAX_ROWS}; use fit_mllib for data of this size"
+            )
+    cells = []
+    for f in fits:
+        for b in range(f.batches):
+            cells.append(F.when(f.train, F.struct(F.lit(f.fit_id).alias("_fit"), F.lit(b).alias("_batch"), F.lit(0).alias("_role"))))
+            cells.append(F.when(f.score, F.struct(F.lit(f.fit_id).alias("_fit"), F.lit(b).alias("_batch"), F.lit(1).alias("_role"))))
+    placed = rows.select(
+        F.col(key).cast("long").alias(key),
+        *[F.col(c).cast("double").alias(c) for c in features],
+        F.col(label).cast("double").alias(label),
+        F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_g"),
+    ).select(key, *features, label, "_g._fit", "_g._batch", "_g._role")
+    n_groups = sum(f.batches for f in fits)
+    placed = placed.withColumn("_task", F.col("_fit") * 100_000 + F.col("_batch")).repartitionByRange(n_groups, "_task")
+    worker = _worker({f.fit_id: f.spec for f in fits}, features, label, key, {f.fit_id: f.batches for f in fits})
+    out = placed.groupBy("_fit", "_batch").applyInPandas(worker, OUTPUT_SCHEMA).persist()
+    scores = (
+        out.filter(F.col("kind") == "score")
+        .groupBy("fit_id", "key")
+        .agg((F.sum("value") / F.sum("weight")).alias("score"))
+    )
+    importances = (
+        out.filter(F.col("kind") == "importance")
+        .groupBy("fit_id", "idx")
+        .agg(F.sum("value").alias("importance"))
+    )
+    return scores, importances
+
+
+def importance_table(importances: DataFrame, features: list, fit_id: int) -> DataFrame:
+    """(feature, importance, rank) for one fit: normalized to sum 1, ranked descending, ties by name."""
+    from pyspark.sql import Window
+
+    spark = importances.sparkSession
+    names = spark.createDataFrame(list(enumerate(features)), "idx int, feature string")
+    imp = importances.filter(F.col("fit_id") == fit_id).join(names, "idx", "right").fillna(0.0, ["importance"])
+    total = F.sum("importance").over(Window.partitionBy())
+    imp = imp.withColumn("importance", F.when(total > 0, F.col("importance") / total).otherwise(F.lit(0.0)))
+    # One row per feature.
+    rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc()))
+    return imp.select("feature", "importance", rank.cast("int").alias("rank"))

@@ -1,0 +1,259 @@
+"""Decision-tree growth on the rows held by one task, vectorized with NumPy.
+
+This is the per-task helper behind the ensemble jobs in ``steerage.models.ensembles``:
+Spark decides which task fits which trees on which rows, and each task calls
+``grow_tree`` for its share. Trees grow one level at a time; all nodes of a level are
+handled by a few array operations, without a Python loop over nodes.
+
+Splitters:
+
+* ``best``: thresholds are the candidate cut points of each feature (midpoints between
+  sorted distinct values, thinned to at most ``max_bins`` by quantiles); per node and
+  feature the weighted statistics of every cut come from one histogram and a running
+  sum over bins.
+* ``random`` (extremely randomized trees): per node and candidate feature one threshold
+  is drawn uniformly between the node's minimum and maximum of that feature.
+
+Criteria: Gini impurity for classification, squared error for regression. At each node
+``max_features`` candidates are drawn among the features that vary within the node.
+Importances are the weighted impurity decreases per feature.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass
+class TreeSpec:
+    task: str = "classification"  # or "regression"
+    splitter: str = "best"  # or "random"
+    max_features: int | None = None  # None: all features
+    min_samples_split: int = 2
+    max_depth: int | None = None
+    n_classes: int = 2
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray  # (nodes, outputs): class probabilities or the mean
+    importance: np.ndarray  # (features,) weighted impurity decrease
+    depth: int
+
+    def leaf_index(self, X: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(X), dtype=np.int64)
+        rows = np.arange(len(X))
+        for _ in range(self.depth + 1):
+            feat = self.feature[node]
+            inner = feat >= 0
+            if not inner.any():
+                break
+            go_left = X[rows, np.maximum(feat, 0)] <= self.threshold[node]
+            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
+        return node
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return self.value[self.leaf_index(X)]
+
+
+def cut_points(X: np.ndarray, max_bins: int = 64) -> list:
+    """Per feature, sorted candidate thresholds: midpoints between distinct values."""
+    cuts = []
+    for j in range(X.shape[1]):
+        u = np.unique(X[:, j])
+        mids = (u[:-1] + u[1:]) / 2.0
+        if len(mids) > max_bins - 1:
+            q = np.linspace(0, len(mids) - 1, max_bins - 1).round().astype(int)
+            mids = np.unique(mids[q])
+        cuts.append(mids)
+    return cuts
+
+
+def bin_features(X: np.ndarray, cuts: list) -> np.ndarray:
+    """Bin index per value: bin b holds cuts[b-1] < x <= cuts[b]."""
+    return np.column_stack([np.searchsorted(c, X[:, j], side="left") for j, c in enumerate(cuts)]).astype(np.int64)
+
+
+def _targets(y, w, spec):
+    if spec.task == "classification":
+        k = spec.n_classes
+        t = np.zeros((len(y), k))
+        t[np.arange(len(y)), y.astype(np.int64)] = 1.0
+        return t * w[:, None]
+    return np.column_stack([w, w * y, w * y * y])
+
+
+def _score(stats, spec):
+    """Quantity to maximize for a node side: sum c^2/N (Gini) or S^2/W (squared error)."""
+    if spec.task == "classification":
+        n = stats.sum(axis=-1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(n > 0, (stats * stats).sum(axis=-1) / n, 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(stats[..., 0] > 0, stats[..., 1] ** 2 / stats[..., 0], 0.0)
+
+
+def _impurity_total(stats, spec):
+    """N * impurity of a node from its statistics."""
+    if spec.task == "classification":
+        n = stats.sum(axis=-1)
+        return n - _score(stats, spec)
+    return stats[..., 2] - _score(stats, spec)
+
+
+def _node_value(stats, spec):
+    if spec.task == "classification":
+        n = stats.sum(axis=-1, keepdims=True)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(n > 0, stats / n, 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(stats[:, :1] > 0, stats[:, 1:2] / stats[:, :1], 0.0)
+
+
+def _choose(valid, mf, rng):
+    """Per node, up to ``mf`` random valid features: an (m, k) index array, -1 for none."""
+    m, d = valid.shape
+    k = d if mf is None else min(mf, d)
+    keys = rng.random((m, d))
+    keys[~valid] = np.inf
+    idx = np.argsort(keys, axis=1)[:, :k]
+    ok = np.take_along_axis(valid, idx, axis=1)
+    return np.where(ok, idx, -1)
+
+
+def _segment_range(Xk, rows_l, loc_l, m, counts):
+    """Per node and feature, the minimum and maximum over the node's rows."""
+    d = Xk.shape[1]
+    lo = np.full((m, d), np.inf)
+    hi = np.full((m, d), -np.inf)
+    nonempty = np.nonzero(counts > 0)[0]
+    if len(nonempty):
+        order = np.argsort(loc_l, kind="stable")
+        srt = Xk[rows_l[order]]
+        starts = np.searchsorted(loc_l[order], nonempty)
+        lo[nonempty] = np.minimum.reduceat(srt, starts, axis=0)
+        hi[nonempty] = np.maximum.reduceat(srt, starts, axis=0)
+    return lo, hi
+
+
+def _side_weight(stats, spec):
+    return stats.sum(axis=-1) if spec.task == "classification" else stats[..., 0]
+
+
+def grow_tree(X, y, w, spec: TreeSpec, rng, cuts=None, Xb=None) -> Tree:
+    """Grow one tree on rows with weight w > 0 (w holds bootstrap multiplicities or sample weights)."""
+    n, d = X.shape
+    keep = np.nonzero(w > 0)[0]
+    Xk, wk = X[keep], w[keep]
+    T = _targets(y[keep], wk, spec)
+    S = T.shape[1]
+    if spec.splitter == "best":
+        Xbk = (Xb if Xb is not None else bin_features(X, cuts))[keep]
+        nb = max(len(c) for c in cuts) + 1 if cuts else 1
+        cut_table = np.full((d, nb), np.inf)
+        for j, c in enumerate(cuts):
+            cut_table[j, : len(c)] = c
+    out_dim = spec.n_classes if spec.task == "classification" else 1
+    feature = np.full(1, -1, dtype=np.int64)
+    threshold = np.zeros(1)
+    left = np.full(1, -1, dtype=np.int64)
+    right = np.full(1, -1, dtype=np.int64)
+    value = np.zeros((1, out_dim))
+    importance = np.zeros(d)
+    node_rows = np.zeros(len(keep), dtype=np.int64)
+    first, m = 0, 1  # the active level is nodes first .. first + m - 1
+    depth = 0
+    max_depth = spec.max_depth if spec.max_depth is not None else 10**9
+    rows_l = np.arange(len(keep))
+    while m:
+        loc_l = node_rows[rows_l] - first
+        stats = np.zeros((m, S))
+        for s_ in range(S):
+            stats[:, s_] = np.bincount(loc_l, weights=T[rows_l, s_], minlength=m)
+        counts = np.bincount(loc_l, minlength=m)
+        value[first : first + m] = _node_value(stats, spec)
+        imp = _impurity_total(stats, spec)
+        can = (counts >= spec.min_samples_split) & (depth < max_depth) & (imp > 1e-12 * np.maximum(_side_weight(stats, spec), 1e-300))
+        if not can.any():
+            break
+        # Only rows of nodes that may split take part in the split search.
+        part = can[loc_l]
+        rows_l, loc_l = rows_l[part], loc_l[part]
+        lo, hi = _segment_range(Xk, rows_l, loc_l, m, counts * can)
+        chosen = _choose((hi > lo) & can[:, None], spec.max_features, rng)  # (m, k)
+        k = chosen.shape[1]
+        cf = chosen[loc_l]  # (r, k)
+        okc = cf >= 0
+        cfs = np.maximum(cf, 0)
+        slot = loc_l[:, None] * k + np.arange(k)[None, :]
+        if spec.splitter == "best":
+            bins = Xbk[rows_l[:, None], cfs]
+            idx = (slot * nb + bins)[okc]
+            hist = np.zeros((m * k * nb, S))
+            for s_ in range(S):
+                wts = np.broadcast_to(T[rows_l, s_][:, None], cf.shape)[okc]
+                hist[:, s_] = np.bincount(idx, weights=wts, minlength=m * k * nb)
+            hist = hist.reshape(m, k, nb, S)
+            cum = np.cumsum(hist, axis=2)[:, :, :-1, :]
+            rest = stats[:, None, None, :] - cum
+            g = _score(cum, spec) + _score(rest, spec)
+            g = np.where((_side_weight(cum, spec) > 1e-12) & (_side_weight(rest, spec) > 1e-12), g, -np.inf)
+            g = np.where((chosen >= 0)[:, :, None], g, -np.inf)
+            flat = g.reshape(m, -1)
+            pick = np.argmax(flat, axis=1) if flat.shape[1] else np.zeros(m, dtype=np.int64)
+            best_gain = flat[np.arange(m), pick] if flat.shape[1] else np.full(m, -np.inf)
+            c_idx, b_idx = np.divmod(pick, max(nb - 1, 1))
+            best_feat = np.take_along_axis(np.maximum(chosen, 0), c_idx[:, None], axis=1)[:, 0]
+            best_thr = cut_table[best_feat, b_idx]
+        else:
+            u = rng.random((m, k))
+            lo_c = np.take_along_axis(lo, np.maximum(chosen, 0), axis=1)
+            hi_c = np.take_along_axis(hi, np.maximum(chosen, 0), axis=1)
+            with np.errstate(invalid="ignore"):
+                thr = lo_c + u * (hi_c - lo_c)
+            thr = np.where(thr >= hi_c, lo_c, thr)
+            go = (Xk[rows_l[:, None], cfs] <= thr[loc_l]) & okc
+            idx = slot[go]
+            lefts = np.zeros((m * k, S))
+            for s_ in range(S):
+                wts = np.broadcast_to(T[rows_l, s_][:, None], cf.shape)[go]
+                lefts[:, s_] = np.bincount(idx, weights=wts, minlength=m * k)
+            lefts = lefts.reshape(m, k, S)
+            rest = stats[:, None, :] - lefts
+            g = _score(lefts, spec) + _score(rest, spec)
+            g = np.where((chosen >= 0) & (_side_weight(lefts, spec) > 1e-12) & (_side_weight(rest, spec) > 1e-12), g, -np.inf)
+            pick = np.argmax(g, axis=1)
+            best_gain = g[np.arange(m), pick]
+            best_feat = np.take_along_axis(np.maximum(chosen, 0), pick[:, None], axis=1)[:, 0]
+            best_thr = thr[np.arange(m), pick]
+        split = np.isfinite(best_gain) & can
+        if not split.any():
+            break
+        parent_score = _score(stats, spec)
+        importance += np.bincount(best_feat[split], weights=(best_gain - parent_score)[split], minlength=d)
+        split_ids = first + np.nonzero(split)[0]
+        n_new = 2 * len(split_ids)
+        start_new = len(feature)
+        feature = np.concatenate([feature, np.full(n_new, -1, dtype=np.int64)])
+        threshold = np.concatenate([threshold, np.zeros(n_new)])
+        left = np.concatenate([left, np.full(n_new, -1, dtype=np.int64)])
+        right = np.concatenate([right, np.full(n_new, -1, dtype=np.int64)])
+        value = np.concatenate([value, np.zeros((n_new, out_dim))])
+        feature[split_ids] = best_feat[split]
+        threshold[split_ids] = best_thr[split]
+        left[split_ids] = start_new + 2 * np.arange(len(split_ids))
+        right[split_ids] = left[split_ids] + 1
+        cur = node_rows[rows_l]
+        moves = feature[cur] >= 0
+        rows_l, cur = rows_l[moves], cur[moves]
+        go_left = Xk[rows_l, feature[cur]] <= threshold[cur]
+        node_rows[rows_l] = np.where(go_left, left[cur], right[cur])
+        first, m = start_new, n_new
+        depth += 1
+    return Tree(feature, threshold, left, right, value, np.maximum(importance, 0.0), depth)

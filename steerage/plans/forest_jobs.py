@@ -1,0 +1,158 @@
+"""The group-feature forest: age imputation by extremely randomized trees, a
+class-weighted random forest, its cross-validation, and the end-to-end job."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from steerage.functions.missing import clean_double, present
+from steerage.models.ensembles import EnsembleSpec, Fit, importance_table, run_fits
+from steerage.operators import folds
+from steerage.plans.features import row_features, with_fare_per_head
+from steerage.plans.group_features import build_group_feature_table
+from steerage.session import scratch_path
+from steerage.sources.manifest import load_stack
+from steerage.sources.sinks import write_and_verify
+
+# Predictors of the extra-trees age imputer.
+EXTRA_TREES_AGE_PREDICTORS = [
+    "fare", "Parch", "Pclass", "SibSp", "title_code", "deck_code", "female", "male",
+    "embarked_sorted_code", "family_size_bin", "name_length", "ticket_members_bin", "ticket_id",
+]
+# Features of the class-weighted forest.
+GROUP_FOREST_FEATURES = [
+    "title_code", "family_size_bin", "name_length", "embarked_sorted_code", "deck_code", "fare",
+    "female", "male", "child", "female_adult", "male_adult", "cabin_parity", "ticket_members_bin",
+    "ticket_perishing_women", "ticket_surviving_men", "ticket_id", "surname_members_bin",
+    "surname_perishing_women", "surname_surviving_men", "surname_id", "Pclass", "SibSp", "Parch",
+    "age_filled",
+]
+FOREST_AGE_PREDICTORS = ["fare_filled", "Parch", "SibSp", "Pclass"]
+CLASS_WEIGHTS = {0: 0.745, 1: 0.255}
+MISSING_CODE = -1.0
+
+
+def _numeric(df: DataFrame, columns: list) -> DataFrame:
+    """Trees need numbers: a NULL code or bin becomes -1, its own branch value."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_CODE)) for c in columns})
+
+
+def impute_age(rows: DataFrame, predictors: list, spec: EnsembleSpec, fit_rows=None, batches: int = 8) -> DataFrame:
+    """(PassengerId, age_filled, imputed): a known age is kept, a missing one is predicted.
+
+    The regressor is trained on ``fit_rows`` (default: every row with a known age) and
+    scores the rows whose age is missing.
+    """
+    age = clean_double(F.col("Age"))
+    data = _numeric(rows.select("PassengerId", *predictors, age.alias("Age")), predictors)
+    train = fit_rows if fit_rows is not None else present(F.col("Age"))
+    fit = Fit(0, spec, train & F.col("Age").isNotNull(), F.col("Age").isNull(), batches)
+    scores, _ = run_fits(data.withColumn("Age", F.col("Age")), predictors, "Age", "PassengerId", [fit])
+    pred = scores.select(F.col("key").alias("PassengerId"), F.col("score").alias("_pred"))
+    return data.join(pred, "PassengerId", "left").select(
+        "PassengerId",
+        F.coalesce(F.col("Age"), F.col("_pred")).alias("age_filled"),
+        F.col("Age").isNull().alias("imputed"),
+    )
+
+
+def extra_trees_age_spec(seed: int = 0) -> EnsembleSpec:
+    return EnsembleSpec(kind="extra_trees", task="regression", n_estimators=200, max_features=None, bootstrap=False, seed=seed)
+
+
+def group_forest_frame(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Group features of every passenger with the extra-trees-imputed age."""
+    table = build_group_feature_table(load_stack(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    ages = impute_age(table, EXTRA_TREES_AGE_PREDICTORS, extra_trees_age_spec(seed))
+    return table.join(ages, "PassengerId")
+
+
+def extra_trees_age_imputer(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Missing ages from 200 extremely randomized regression trees over 13 predictors."""
+    table = build_group_feature_table(load_stack(spark, data_dir))
+    return impute_age(table, EXTRA_TREES_AGE_PREDICTORS, extra_trees_age_spec(seed))
+
+
+def weighted_forest_spec(seed: int = 0, n_estimators: int = 3000) -> EnsembleSpec:
+    return EnsembleSpec(
+        kind="forest", n_estimators=n_estimators, min_samples_split=4, max_features="sqrt",
+        bootstrap=True, class_weight=CLASS_WEIGHTS, seed=seed,
+    )
+
+
+def _forest_rows(frame: DataFrame) -> DataFrame:
+    return _numeric(frame.select("PassengerId", "is_train", "Survived", *GROUP_FOREST_FEATURES), GROUP_FOREST_FEATURES)
+
+
+def weighted_forest_classifier(spark: SparkSession, data_dir: str, seed: int = 0, batches: int = 16) -> DataFrame:
+    """Probability and prediction of a class-weighted 3,000-tree forest for unlabelled passengers."""
+    rows = _forest_rows(group_forest_frame(spark, data_dir, seed))
+    fit = Fit(0, weighted_forest_spec(seed), F.col("is_train"), ~F.col("is_train"), batches)
+    scores, _ = run_fits(rows, GROUP_FOREST_FEATURES, "Survived", "PassengerId", [fit])
+    return scores.select(
+        F.col("key").alias("PassengerId"), F.col("score").alias("probability"), (F.col("score") > 0.5).cast("int").alias("Survived")
+    )
+
+
+def cv_accuracy(rows: DataFrame, spec: EnsembleSpec, fold_of: DataFrame, k: int, batches: int) -> DataFrame:
+    """Per fold: n and accuracy of the model trained on the other folds; fold -1 holds mean and deviation."""
+    data = rows.join(fold_of, "PassengerId")
+    fits = [Fit(f, spec, F.col("fold") != f, F.col("fold") == f, batches) for f in range(k)]
+    scores, _ = run_fits(data, GROUP_FOREST_FEATURES, "Survived", "PassengerId", fits)
+    judged = scores.join(data.select(F.col("PassengerId").alias("key"), "Survived", "fold"), "key").filter(
+        F.col("fit_id") == F.col("fold")
+    )
+    per_fold = judged.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(((F.col("score") > 0.5).cast("int") == F.col("Survived")).cast("double")).alias("accuracy")
+    )
+    per_fold = per_fold.persist()
+    summary = per_fold.agg(
+        F.lit(-1).alias("fold"), F.sum("n").alias("n"), F.avg("accuracy").alias("accuracy"), F.stddev_pop("accuracy").alias("deviation")
+    )
+    return per_fold.select(F.col("fold").cast("int"), "n", "accuracy", F.lit(None).cast("double").alias("deviation")).unionByName(
+        summary.select(F.col("fold").cast("int"), F.col("n").cast("long"), "accuracy", "deviation")
+    )
+
+
+def cross_validated_accuracy(spark: SparkSession, data_dir: str, seed: int = 0, k: int = 3, batches: int = 8) -> DataFrame:
+    """Accuracy of the class-weighted forest on each of k contiguous folds, their mean and deviation."""
+    rows = _forest_rows(group_forest_frame(spark, data_dir, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("is_train"))
+    return cv_accuracy(train, weighted_forest_spec(seed), folds.kfold_assign(train, "PassengerId", k), k, batches)
+
+
+def group_forest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0, batches: int = 16) -> DataFrame:
+    """Fit the class-weighted forest on all labelled passengers and predict the unlabelled ones.
+
+    Writes, below ``output_dir``: the 3-fold accuracies with their mean and deviation
+    (``cv_accuracy``), the training accuracy (``train_accuracy``), ranked importances
+    (``importances``) and the PassengerId,Survived prediction file (``predictions``).
+    """
+    out = output_dir or scratch_path(spark, "group_forest_job")
+    rows = _forest_rows(group_forest_frame(spark, data_dir, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("is_train"))
+    spec = weighted_forest_spec(seed)
+    cv_accuracy(train, spec, folds.kfold_assign(train, "PassengerId", 3), 3, batches).write.parquet(f"{out}/cv_accuracy")
+    full = Fit(0, spec, F.col("is_train"), F.lit(True), batches)
+    scores, importances = run_fits(rows, GROUP_FOREST_FEATURES, "Survived", "PassengerId", [full])
+    scored = scores.join(rows.select(F.col("PassengerId").alias("key"), "is_train", "Survived"), "key").persist()
+    scored.filter(F.col("is_train")).agg(
+        F.avg(((F.col("score") > 0.5).cast("int") == F.col("Survived")).cast("double")).alias("train_accuracy")
+    ).write.parquet(f"{out}/train_accuracy")
+    importance_table(importances, GROUP_FOREST_FEATURES, 0).write.parquet(f"{out}/importances")
+    preds = scored.filter(~F.col("is_train")).select(
+        F.col("key").alias("PassengerId"), (F.col("score") > 0.5).cast("int").alias("Survived")
+    )
+    return write_and_verify(spark, preds, f"{out}/predictions")
+
+
+def forest_age_spec(seed: int = 0) -> EnsembleSpec:
+    return EnsembleSpec(kind="forest", task="regression", n_estimators=2000, max_features=None, bootstrap=True, seed=seed)
+
+
+def forest_age_imputer(spark: SparkSession, data_dir: str, seed: int = 0, batches: int = 16) -> DataFrame:
+    """Missing ages of both manifests from a 2,000-tree forest fitted on labelled passengers."""
+    rows = with_fare_per_head(row_features(load_stack(spark, data_dir)))
+    return impute_age(rows, FOREST_AGE_PREDICTORS, forest_age_spec(seed), fit_rows=F.col("is_train"), batches=batches)

@@ -260,3 +260,50 @@ WITH a AS (
   FROM u GROUP BY PassengerId HAVING min(src) <> max(src)
 )
 SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM c"""
+
+
+def survival_by_sex_and_class(df: DataFrame) -> DataFrame:
+    """Passengers, survivors and survival rate per (Sex, Pclass) among rows with a Sex."""
+    return (
+        df.filter(F.col("Sex").isNotNull())
+        .groupBy("Sex", "Pclass")
+        .agg(F.count(F.lit(1)).alias("passengers"), F.count(F.when(F.col("Survived") == 1, F.lit(1))).alias("survivors"))
+        .withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
+    )
+
+
+def manifest_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile the labelled manifest and write each profile table below ``output_dir``.
+
+    Written: column_profile, category_value_counts, sex_survival_counts,
+    age_density_by_class and age_by_label_counts. Returned: survival by sex and class.
+    The distinct labelled rows are read once and reused by every profile.
+    """
+    from pyspark import StorageLevel
+
+    from steerage.session import scratch_path
+
+    out = output_dir or scratch_path(spark, "manifest_profile")
+    distinct = load_labelled_distinct(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    side = {
+        "column_profile": prof.column_profile(read_labelled(spark, data_dir), "manifest_train"),
+        "category_value_counts": prof.value_counts(distinct, CATEGORY_COLUMNS),
+        "sex_survival_counts": distinct.filter(F.col("Sex").isNotNull()).groupBy("Sex", "Survived").agg(
+            F.count(F.lit(1)).alias("n")
+        ),
+        "age_density_by_class": prof.gaussian_kde_grid(distinct, "Pclass", "Age"),
+        "age_by_label_counts": distinct.filter(present(F.col("Age"))).groupBy("Survived", "Age").agg(
+            F.count(F.lit(1)).alias("n")
+        ),
+    }
+    for name, table in side.items():
+        table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    survival_by_sex_and_class(distinct).write.mode("errorifexists").parquet(f"{out}/survival_by_sex_and_class")
+    distinct.unpersist()
+    return spark.read.parquet(f"{out}/survival_by_sex_and_class")
+
+
+MANIFEST_PROFILE_JOB_SQL = TRAIN_CTE + """
+SELECT Sex, Pclass, count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors,
+  count(*) FILTER (WHERE Survived = 1) / count(*) AS survival_rate
+FROM tr WHERE Sex IS NOT NULL GROUP BY Sex, Pclass"""

@@ -1,0 +1,208 @@
+"""Model selection over the survival features: tuned tree ensembles, their ranked
+importances, the consensus of their top features, and the feature-selection job.
+
+Every candidate is scored on the ten folds of the stratified assignment; the fits of
+all candidates and folds are independent, so they run side by side as one Spark job.
+The best candidate (highest mean accuracy, the first listed on a tie) is refitted on
+all training rows.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from steerage.models.ensembles import EnsembleSpec, Fit, importance_table, run_fits
+from steerage.operators import folds
+from steerage.plans.survival_jobs import survival_features
+from steerage.session import scratch_path
+
+TOP_N = 30
+N_FOLDS = 10
+
+# Candidate grids, in the order in which ties are resolved.
+GRIDS = {
+    "forest": ("min_samples_split", [2, 3]),
+    "adaboost": ("learning_rate", [0.01, 0.1]),
+    "extra_trees": ("min_samples_split", [3, 4]),
+    "gbt": ("learning_rate", [0.01, 0.1]),
+    "tree": ("min_samples_split", [2, 4]),
+}
+
+
+def base_spec(kind: str, seed: int = 0) -> EnsembleSpec:
+    if kind == "forest":
+        return EnsembleSpec(kind="forest", n_estimators=500, max_depth=20, max_features="sqrt", bootstrap=True, seed=seed)
+    if kind == "extra_trees":
+        return EnsembleSpec(kind="extra_trees", n_estimators=500, max_depth=20, max_features="sqrt", bootstrap=False, seed=seed)
+    if kind == "gbt":
+        return EnsembleSpec(kind="gbt", n_estimators=500, max_depth=20, max_features=None, bootstrap=False, seed=seed)
+    if kind == "adaboost":
+        return EnsembleSpec(kind="adaboost", n_estimators=500, max_depth=1, max_features=None, bootstrap=False, seed=seed)
+    if kind == "tree":
+        return EnsembleSpec(kind="tree", n_estimators=1, max_depth=20, max_features=None, bootstrap=False, seed=seed)
+    raise ValueError(kind)
+
+
+def decision(kind: str, score):
+    """0/1 prediction from a fit's score: boosted stumps return a margin, others a probability."""
+    return (score > 0).cast("int") if kind == "adaboost" else (score > 0.5).cast("int")
+
+
+def selection_table(spark: SparkSession, data_dir: str, seed: int = 0):
+    """Training rows with the survival features plus the ticket prefix code, and the names."""
+    table, cols, names = survival_features(spark, data_dir, seed)
+    table = table.withColumn("ticket_prefix_code", F.col("ticket_prefix_code").cast("double"))
+    cols = cols + ["ticket_prefix_code"]
+    names["ticket_prefix_code"] = "ticket_prefix_code"
+    return table, cols, names
+
+
+def grid_search(train: DataFrame, cols: list, kind: str, seed: int = 0, batches: int = 2) -> tuple[DataFrame, EnsembleSpec, DataFrame, int]:
+    """Score each candidate on the stratified folds and refit the best on all rows.
+
+    Returns (candidate report, best spec, refit importances, refit fit id).
+    """
+    param, values = GRIDS[kind]
+    base = base_spec(kind, seed)
+    fold_of = folds.stratified_kfold_assign(train, "PassengerId", "Survived", N_FOLDS)
+    data = train.join(fold_of, "PassengerId").persist(StorageLevel.MEMORY_AND_DISK)
+    per = 1 if kind in ("gbt", "adaboost", "tree") else batches
+    fits, candidates = [], []
+    for ci, v in enumerate(values):
+        spec = replace(base, **{param: v})
+        candidates.append(spec)
+        for f in range(N_FOLDS):
+            fits.append(Fit(ci * N_FOLDS + f, spec, F.col("fold") != f, F.col("fold") == f, per))
+    scores, _ = run_fits(data, cols, "Survived", "PassengerId", fits)
+    judged = scores.join(data.select(F.col("PassengerId").alias("key"), "Survived", "fold"), "key").filter(
+        (F.col("fit_id") % N_FOLDS) == F.col("fold")
+    )
+    acc = judged.groupBy("fit_id").agg(F.avg((decision(kind, F.col("score")) == F.col("Survived")).cast("double")).alias("acc"))
+    acc_rows = {r["fit_id"]: r["acc"] for r in acc.collect()}
+    report = []
+    for ci, v in enumerate(values):
+        fold_acc = [acc_rows.get(ci * N_FOLDS + f, 0.0) for f in range(N_FOLDS)]
+        mean = sum(fold_acc) / N_FOLDS
+        std = (sum((a - mean) ** 2 for a in fold_acc) / N_FOLDS) ** 0.5
+        report.append((float(v), mean, std))
+    best = max(range(len(values)), key=lambda i: (report[i][1], -i))
+    refit_id = 1000
+    full = Fit(refit_id, candidates[best], F.lit(True), F.lit(True), per)
+    scores, importances = run_fits(data, cols, "Survived", "PassengerId", [full])
+    train_acc = (
+        scores.join(data.select(F.col("PassengerId").alias("key"), "Survived"), "key")
+        .agg(F.avg((decision(kind, F.col("score")) == F.col("Survived")).cast("double")))
+        .first()[0]
+    )
+    rows = [(lr, m, s, i == best, train_acc if i == best else None) for i, (lr, m, s) in enumerate(report)]
+    out = train.sparkSession.createDataFrame(
+        rows, f"{param} double, mean_cv_accuracy double, std_cv_accuracy double, is_best boolean, train_accuracy double"
+    )
+    return out, candidates[best], importances, refit_id
+
+
+def _importances(spark: SparkSession, data_dir: str, kind: str, seed: int = 0) -> DataFrame:
+    table, cols, names = selection_table(spark, data_dir, seed)
+    train = table.filter(F.col("is_train"))
+    _, _, importances, refit_id = grid_search(train, cols, kind, seed)
+    return _named(importance_table(importances, cols, refit_id), names)
+
+
+def _named(df: DataFrame, names: dict) -> DataFrame:
+    """Replace internal column names by the readable labels (``Sex_female`` and so on)."""
+    label = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
+    return df.withColumn("feature", F.coalesce(F.try_element_at(label, F.col("feature")), F.col("feature")))
+
+
+def gbt_learning_rate_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Mean and deviation of 10-fold accuracy per learning rate, and the refit's training accuracy."""
+    table, cols, _ = selection_table(spark, data_dir, seed)
+    report, _, _, _ = grid_search(table.filter(F.col("is_train")), cols, "gbt", seed)
+    return report
+
+
+def gbt_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Ranked importances of the tuned gradient-boosted classifier."""
+    return _importances(spark, data_dir, "gbt", seed)
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Ranked importances of the random forest tuned over its minimum split size."""
+    return _importances(spark, data_dir, "forest", seed)
+
+
+def extra_trees_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Ranked importances of the tuned extremely randomized trees."""
+    return _importances(spark, data_dir, "extra_trees", seed)
+
+
+def adaboost_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Features ranked by their share of the tuned boosted stumps."""
+    return _importances(spark, data_dir, "adaboost", seed)
+
+
+def decision_tree_feature_importances(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Ranked impurity importances of the tuned single decision tree."""
+    return _importances(spark, data_dir, "tree", seed)
+
+
+CONSENSUS_ORDER = ["forest", "adaboost", "extra_trees", "gbt", "tree"]
+
+
+def consensus(spark: SparkSession, table: DataFrame, cols: list, names: dict, seed: int = 0, top_n: int = TOP_N) -> DataFrame:
+    """Union of each model's top ``top_n`` features, ordered by first occurrence.
+
+    Returns (feature, column, first_model, first_rank, position, and each model's importance).
+    """
+    train = table.filter(F.col("is_train")).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = []
+    for mi, kind in enumerate(CONSENSUS_ORDER):
+        _, _, importances, refit_id = grid_search(train, cols, kind, seed)
+        ranked = importance_table(importances, cols, refit_id).withColumn("model", F.lit(kind)).withColumn("model_order", F.lit(mi))
+        tables.append(ranked.persist())
+    allr = tables[0]
+    for t in tables[1:]:
+        allr = allr.unionByName(t)
+    top = allr.filter(F.col("rank") <= top_n)
+    first = top.groupBy("feature").agg(F.min(F.struct("model_order", "rank")).alias("_first"))
+    # One row per selected feature: at most five times top_n rows.
+    pos = F.row_number().over(Window.orderBy(F.col("_first.model_order"), F.col("_first.rank")))
+    merged = first.select(
+        F.col("feature").alias("column"),
+        F.col("_first.model_order").alias("_mo"),
+        F.col("_first.rank").alias("first_rank"),
+        pos.cast("int").alias("position"),
+    )
+    wide = allr.groupBy(F.col("feature").alias("column")).pivot("model", CONSENSUS_ORDER).agg(F.first("importance"))
+    order = F.create_map(*[F.lit(x) for i, k in enumerate(CONSENSUS_ORDER) for x in (i, k)])
+    out = merged.join(wide, "column").withColumn("first_model", F.element_at(order, F.col("_mo"))).drop("_mo")
+    label = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
+    return out.withColumn("feature", F.coalesce(F.try_element_at(label, F.col("column")), F.col("column"))).select(
+        "position", "feature", "column", "first_model", "first_rank", *CONSENSUS_ORDER
+    )
+
+
+def consensus_top_features(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The merged top-30 features of the five tuned models, by first occurrence, with importances."""
+    table, cols, names = selection_table(spark, data_dir, seed)
+    return consensus(spark, table, cols, names, seed)
+
+
+def feature_selection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """Select the consensus features and project both manifests' feature tables onto them.
+
+    Writes the labelled and unlabelled projections below ``output_dir`` (``train`` and
+    ``test``) and returns the stacked projection with ``is_train``.
+    """
+    out = output_dir or scratch_path(spark, "feature_selection_job")
+    table, cols, names = selection_table(spark, data_dir, seed)
+    chosen = consensus(spark, table, cols, names, seed).orderBy("position").select("column").collect()
+    keep = [r["column"] for r in chosen]
+    projected = table.select("PassengerId", "is_train", "Survived", *keep)
+    projected.filter(F.col("is_train")).write.parquet(f"{out}/train")
+    projected.filter(~F.col("is_train")).drop("Survived").write.parquet(f"{out}/test")
+    return spark.read.parquet(f"{out}/train").unionByName(spark.read.parquet(f"{out}/test"), allowMissingColumns=True)
