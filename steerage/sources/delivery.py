@@ -110,6 +110,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "received_at", "line",
         *[v.alias(k) for k, v in values.items()],
         reason.alias("reason"),
+        F.coalesce(F.array_contains(F.col("header"), "Survived"), F.lit(False)).alias("labelled"),
     ).withColumn("is_valid", F.col("reason").isNull())
 
 

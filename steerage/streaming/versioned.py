@@ -1,0 +1,44 @@
+"""Versioned tables written by streaming micro-batches.
+
+Batch ``b`` writes version ``v=b`` of a table in full, computed from the newest
+complete version older than ``b``. A replayed batch recomputes and overwrites the same
+version from the same inputs, so every delivery takes effect exactly once; readers use
+the newest version that carries Spark's ``_SUCCESS`` marker.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def complete_versions(spark: SparkSession, base: str) -> list:
+    fs, p, jvm = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_before(spark: SparkSession, base: str, version: int):
+    """The newest complete version older than ``version``, or None."""
+    older = [v for v in complete_versions(spark, base) if v < version]
+    return spark.read.parquet(f"{base}/v={older[-1]}") if older else None
+
+
+def read_latest(spark: SparkSession, base: str):
+    v = complete_versions(spark, base)
+    return spark.read.parquet(f"{base}/v={v[-1]}") if v else None
+
+
+def write_version(df: DataFrame, base: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(f"{base}/v={version}")
