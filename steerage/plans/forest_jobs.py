@@ -45,11 +45,10 @@ def impute_age(rows: DataFrame, predictors: list, spec: EnsembleSpec, fit_rows=N
     The regressor is trained on ``fit_rows`` (default: every row with a known age) and
     scores the rows whose age is missing.
     """
-    age = clean_double(F.col("Age"))
-    data = _numeric(rows.select("PassengerId", *predictors, age.alias("Age")), predictors)
-    train = fit_rows if fit_rows is not None else present(F.col("Age"))
+    data = _numeric(rows, predictors).withColumn("Age", clean_double(F.col("Age")))
+    train = fit_rows if fit_rows is not None else F.lit(True)
     fit = Fit(0, spec, train & F.col("Age").isNotNull(), F.col("Age").isNull(), batches)
-    scores, _ = run_fits(data.withColumn("Age", F.col("Age")), predictors, "Age", "PassengerId", [fit])
+    scores, _ = run_fits(data, predictors, "Age", "PassengerId", [fit])
     pred = scores.select(F.col("key").alias("PassengerId"), F.col("score").alias("_pred"))
     return data.join(pred, "PassengerId", "left").select(
         "PassengerId",
