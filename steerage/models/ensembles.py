@@ -14,8 +14,9 @@ checked against ``LOCAL_FIT_MAX_ROWS`` before a job starts. Random forests, grad
 boosting and single trees above that size are trained with MLlib's distributed
 learners instead (see ``fit_mllib``).
 
-Determinism: each task sorts its rows by key and seeds every tree from (seed, fit, tree),
-so results do not depend on partitioning or arrival order.
+Determinism: each task sorts its rows by key and seeds every bootstrap draw and split
+draw from (seed, fit, tree or batch), so results do not depend on partitioning or
+arrival order.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steerage.models.tree_kernel import TreeSpec, bin_features, cut_points, grow_tree
+from steerage.models.tree_kernel import TreeSpec, bin_features, cut_points, grow_tree, grow_trees
 
 LOCAL_FIT_MAX_ROWS = 2_000_000
 OUTPUT_SCHEMA = "fit_id int, kind string, key long, idx int, value double, weight double"
@@ -96,7 +97,16 @@ def train_and_score(spec: EnsembleSpec, X, y, Xs, fit_id: int, trees: range):
     Xb = bin_features(X, cuts)
     score = np.zeros(len(Xs))
     importance = np.zeros(d)
-    if spec.kind in ("forest", "extra_trees", "tree"):
+    if spec.kind in ("forest", "tree"):
+        # Bootstrap draws are seeded per tree; the trees of a batch grow together.
+        W = np.stack([_sample_weights(spec, y, n, _rng(spec.seed, fit_id, t)) for t in trees])
+        grown = grow_trees(X, y, W, _tree_spec(spec, d), _rng(spec.seed, fit_id, 1_000_000 + trees.start), cuts, Xb)
+        for tree in grown:
+            out = tree.predict(Xs)
+            score += out[:, 1] if spec.task == "classification" else out[:, 0]
+            importance += _normalized(tree.importance)
+        return score, importance, len(trees)
+    if spec.kind == "extra_trees":
         for t in trees:
             rng = _rng(spec.seed, fit_id, t)
             w = _sample_weights(spec, y, n, rng)

@@ -92,11 +92,21 @@ def _targets(y, w, spec):
 def _score(stats, spec):
     """Quantity to maximize for a node side: sum c^2/N (Gini) or S^2/W (squared error)."""
     if spec.task == "classification":
+        if stats.shape[-1] == 2:
+            a, b = stats[..., 0], stats[..., 1]
+            n = a + b
+            with np.errstate(divide="ignore", invalid="ignore"):
+                out = (a * a + b * b) / n
+            out[~(n > 0)] = 0.0
+            return out
         n = stats.sum(axis=-1)
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(n > 0, (stats * stats).sum(axis=-1) / n, 0.0)
+    w, sy = stats[..., 0], stats[..., 1]
     with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(stats[..., 0] > 0, stats[..., 1] ** 2 / stats[..., 0], 0.0)
+        out = sy * sy / w
+    out[~(w > 0)] = 0.0
+    return out
 
 
 def _impurity_total(stats, spec):
@@ -143,7 +153,9 @@ def _segment_range(Xk, rows_l, loc_l, m, counts):
 
 
 def _side_weight(stats, spec):
-    return stats.sum(axis=-1) if spec.task == "classification" else stats[..., 0]
+    if spec.task == "classification":
+        return stats[..., 0] + stats[..., 1] if stats.shape[-1] == 2 else stats.sum(axis=-1)
+    return stats[..., 0]
 
 
 def grow_tree(X, y, w, spec: TreeSpec, rng, cuts=None, Xb=None) -> Tree:
@@ -257,3 +269,203 @@ def grow_tree(X, y, w, spec: TreeSpec, rng, cuts=None, Xb=None) -> Tree:
         first, m = start_new, n_new
         depth += 1
     return Tree(feature, threshold, left, right, value, np.maximum(importance, 0.0), depth)
+
+
+def grow_trees(X, y, W, spec: TreeSpec, rng, cuts=None, Xb=None, max_rows: int = 1_500_000) -> list:
+    """Grow one tree per row of the weight matrix ``W`` (trees x rows), several at a time.
+
+    Trees are grown together in chunks whose weighted rows total at most ``max_rows``:
+    node ids are global across the chunk, so each level is one set of array operations
+    over all trees. Returns one ``Tree`` per row of ``W``.
+    """
+    out = []
+    n = X.shape[0]
+    per_tree = max(1, int(np.mean([(w > 0).sum() for w in W[: min(len(W), 8)]])) if len(W) else 1)
+    chunk = max(1, max_rows // per_tree)
+    if spec.splitter == "best" and Xb is None:
+        Xb = bin_features(X, cuts)
+    for start in range(0, len(W), chunk):
+        out.extend(_grow_chunk(X, y, W[start : start + chunk], spec, rng, cuts, Xb))
+    return out
+
+
+def _grow_chunk(X, y, W, spec: TreeSpec, rng, cuts, Xb) -> list:
+    n, d = X.shape
+    T = len(W)
+    rows_of, tree_of, w_of = [], [], []
+    for t in range(T):
+        idx = np.nonzero(W[t] > 0)[0]
+        rows_of.append(idx)
+        tree_of.append(np.full(len(idx), t, dtype=np.int64))
+        w_of.append(W[t, idx])
+    row_id = np.concatenate(rows_of)
+    row_tree = np.concatenate(tree_of)
+    targets = _targets(y[row_id], np.concatenate(w_of), spec)
+    S = targets.shape[1]
+    if spec.splitter == "best":
+        nb = max(len(c) for c in cuts) + 1 if cuts else 1
+        cut_table = np.full((d, nb), np.inf)
+        for j, c in enumerate(cuts):
+            cut_table[j, : len(c)] = c
+        Xb_small = Xb.astype(np.int16 if nb < 32000 else np.int64)
+    out_dim = spec.n_classes if spec.task == "classification" else 1
+    feature = np.full(T, -1, dtype=np.int64)
+    threshold = np.zeros(T)
+    left = np.full(T, -1, dtype=np.int64)
+    right = np.full(T, -1, dtype=np.int64)
+    value = np.zeros((T, out_dim))
+    node_tree = np.arange(T, dtype=np.int64)
+    importance = np.zeros((T, d))
+    node_of = row_tree.copy()  # every row starts at its tree's root
+    first, m, depth = 0, T, 0
+    max_depth = spec.max_depth if spec.max_depth is not None else 10**9
+    live = np.arange(len(row_id))
+    while m and len(live):
+        loc = node_of[live] - first
+        stats = np.zeros((m, S))
+        for s_ in range(S):
+            stats[:, s_] = np.bincount(loc, weights=targets[live, s_], minlength=m)
+        counts = np.bincount(loc, minlength=m)
+        value[first : first + m] = _node_value(stats, spec)
+        imp = _impurity_total(stats, spec)
+        can = (counts >= spec.min_samples_split) & (depth < max_depth) & (imp > 1e-12 * np.maximum(_side_weight(stats, spec), 1e-300))
+        if not can.any():
+            break
+        keep = can[loc]
+        live, loc = live[keep], loc[keep]
+        rid = row_id[live]
+        order = np.argsort(loc, kind="stable")
+        live, loc, rid = live[order], loc[order], rid[order]
+        present = np.nonzero(np.bincount(loc, minlength=m) > 0)[0]
+        starts = np.searchsorted(loc, present)
+        if spec.splitter == "best":
+            blo = np.full((m, d), 0, dtype=np.int64)
+            bhi = np.full((m, d), 0, dtype=np.int64)
+            vals = Xb_small[rid]
+            blo[present] = np.minimum.reduceat(vals, starts, axis=0)
+            bhi[present] = np.maximum.reduceat(vals, starts, axis=0)
+            valid = (bhi > blo) & can[:, None]
+        else:
+            lo = np.full((m, d), np.inf)
+            hi = np.full((m, d), -np.inf)
+            vals = X[rid]
+            lo[present] = np.minimum.reduceat(vals, starts, axis=0)
+            hi[present] = np.maximum.reduceat(vals, starts, axis=0)
+            valid = (hi > lo) & can[:, None]
+        del vals
+        chosen = _choose(valid, spec.max_features, rng)
+        k = chosen.shape[1]
+        cf = chosen[loc]
+        okc = cf >= 0
+        cfs = np.maximum(cf, 0)
+        slot = loc[:, None] * k + np.arange(k)[None, :]
+        if spec.splitter == "best":
+            bins = Xb_small[rid[:, None], cfs].astype(np.int64)
+            best_gain = np.full(m, -np.inf)
+            best_feat = np.zeros(m, dtype=np.int64)
+            best_thr = np.zeros(m)
+            # Nodes are processed in blocks so that the dense histogram stays small.
+            block = max(1, 4_000_000 // max(1, k * nb * S))
+            for b0 in range(0, m, block):
+                b1 = min(m, b0 + block)
+                lo_r, hi_r = np.searchsorted(loc, [b0, b1])
+                if lo_r == hi_r:
+                    continue
+                mb = b1 - b0
+                sl = slice(lo_r, hi_r)
+                ok_b = okc[sl]
+                idx = ((slot[sl] - b0 * k) * nb + bins[sl])[ok_b]
+                hist = np.zeros((mb * k * nb, S))
+                for s_ in range(S):
+                    wts = np.broadcast_to(targets[live[sl], s_][:, None], ok_b.shape)[ok_b]
+                    hist[:, s_] = np.bincount(idx, weights=wts, minlength=mb * k * nb)
+                hist = hist.reshape(mb, k, nb, S)
+                cum = np.cumsum(hist, axis=2)[:, :, :-1, :]
+                rest = stats[b0:b1, None, None, :] - cum
+                g = _score(cum, spec)
+                g += _score(rest, spec)
+                bad = (_side_weight(cum, spec) <= 1e-12) | (_side_weight(rest, spec) <= 1e-12)
+                bad |= (chosen[b0:b1] < 0)[:, :, None]
+                g[bad] = -np.inf
+                flat = g.reshape(mb, -1)
+                if flat.shape[1] == 0:
+                    continue
+                pick = np.argmax(flat, axis=1)
+                best_gain[b0:b1] = flat[np.arange(mb), pick]
+                c_idx, b_idx = np.divmod(pick, max(nb - 1, 1))
+                bf = np.take_along_axis(np.maximum(chosen[b0:b1], 0), c_idx[:, None], axis=1)[:, 0]
+                best_feat[b0:b1] = bf
+                best_thr[b0:b1] = cut_table[bf, b_idx]
+        else:
+            u = rng.random((m, k))
+            lo_c = np.take_along_axis(lo, cfs_node := np.maximum(chosen, 0), axis=1)
+            hi_c = np.take_along_axis(hi, cfs_node, axis=1)
+            with np.errstate(invalid="ignore"):
+                thr = lo_c + u * (hi_c - lo_c)
+            thr = np.where(thr >= hi_c, lo_c, thr)
+            go = (X[rid[:, None], cfs] <= thr[loc]) & okc
+            idx = slot[go]
+            lefts = np.zeros((m * k, S))
+            for s_ in range(S):
+                wts = np.broadcast_to(targets[live, s_][:, None], cf.shape)[go]
+                lefts[:, s_] = np.bincount(idx, weights=wts, minlength=m * k)
+            lefts = lefts.reshape(m, k, S)
+            rest = stats[:, None, :] - lefts
+            g = _score(lefts, spec) + _score(rest, spec)
+            g = np.where((chosen >= 0) & (_side_weight(lefts, spec) > 1e-12) & (_side_weight(rest, spec) > 1e-12), g, -np.inf)
+            pick = np.argmax(g, axis=1)
+            best_gain = g[np.arange(m), pick]
+            best_feat = np.take_along_axis(cfs_node, pick[:, None], axis=1)[:, 0]
+            best_thr = thr[np.arange(m), pick]
+        split = np.isfinite(best_gain) & can
+        if not split.any():
+            break
+        gain = (best_gain - _score(stats, spec))[split]
+        np.add.at(importance, (node_tree[first + np.nonzero(split)[0]], best_feat[split]), gain)
+        split_ids = first + np.nonzero(split)[0]
+        n_new = 2 * len(split_ids)
+        start_new = len(feature)
+        feature = np.concatenate([feature, np.full(n_new, -1, dtype=np.int64)])
+        threshold = np.concatenate([threshold, np.zeros(n_new)])
+        left = np.concatenate([left, np.full(n_new, -1, dtype=np.int64)])
+        right = np.concatenate([right, np.full(n_new, -1, dtype=np.int64)])
+        value = np.concatenate([value, np.zeros((n_new, out_dim))])
+        node_tree = np.concatenate([node_tree, np.repeat(node_tree[split_ids], 2)])
+        feature[split_ids] = best_feat[split]
+        threshold[split_ids] = best_thr[split]
+        left[split_ids] = start_new + 2 * np.arange(len(split_ids))
+        right[split_ids] = left[split_ids] + 1
+        cur = node_of[live]
+        moves = feature[cur] >= 0
+        live, cur = live[moves], cur[moves]
+        go_left = X[row_id[live], feature[cur]] <= threshold[cur]
+        node_of[live] = np.where(go_left, left[cur], right[cur])
+        first, m = start_new, n_new
+        depth += 1
+    return _split_trees(feature, threshold, left, right, value, node_tree, importance, T)
+
+
+def _split_trees(feature, threshold, left, right, value, node_tree, importance, T) -> list:
+    """Cut the chunk's shared node arrays into one ``Tree`` per tree, renumbering nodes."""
+    trees = []
+    order = np.argsort(node_tree, kind="stable")
+    bounds = np.searchsorted(node_tree[order], np.arange(T + 1))
+    new_id = np.empty(len(node_tree), dtype=np.int64)
+    for t in range(T):
+        ids = order[bounds[t] : bounds[t + 1]]
+        # The root (id t) comes first because ids are assigned level by level.
+        new_id[ids] = np.arange(len(ids))
+        f = feature[ids]
+        lt = np.where(left[ids] >= 0, new_id[np.maximum(left[ids], 0)], -1)
+        rt = np.where(right[ids] >= 0, new_id[np.maximum(right[ids], 0)], -1)
+        depth = 0
+        frontier = np.array([0])
+        while True:
+            kids = np.concatenate([lt[frontier], rt[frontier]])
+            kids = kids[kids >= 0]
+            if not len(kids):
+                break
+            depth += 1
+            frontier = kids
+        trees.append(Tree(f, threshold[ids], lt, rt, value[ids], np.maximum(importance[t], 0.0), depth))
+    return trees
