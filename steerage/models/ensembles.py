@@ -240,7 +240,9 @@ def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[F
     n_groups = sum(f.batches for f in fits)
     placed = placed.withColumn("_task", F.col("_fit") * 100_000 + F.col("_batch")).repartitionByRange(n_groups, "_task")
     worker = _worker({f.fit_id: f.spec for f in fits}, features, label, key, {f.fit_id: f.batches for f in fits})
-    out = placed.groupBy("_fit", "_batch").applyInPandas(worker, OUTPUT_SCHEMA).persist()
+    # Grouping on the range-partitioned key needs no further exchange, and an explicit
+    # partition count is never coalesced by AQE, so every group keeps its own task.
+    out = placed.groupBy("_task").applyInPandas(worker, OUTPUT_SCHEMA).persist()
     scores = (
         out.filter(F.col("kind") == "score")
         .groupBy("fit_id", "key")

@@ -80,10 +80,13 @@ def stack_manifests(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
         *[F.lit(None).cast("int").alias(c) if c == "Survived" else F.col(c) for c in MANIFEST_COLUMNS],
         F.lit(False).alias("is_train"),
     )
-    both = lab.unionByName(unl)
-    rest = [c for c in MANIFEST_COLUMNS if c != "PassengerId"] + ["is_train"]
-    best = F.max_by(F.struct(*rest), F.col("is_train").cast("int")).alias("_row")
-    return both.groupBy("PassengerId").agg(best).select("PassengerId", "_row.*")
+    both = lab.unionByName(unl).withColumn("_rank", F.col("is_train").cast("int"))
+    rest = [c for c in MANIFEST_COLUMNS if c != "PassengerId"]
+    # One aggregate per column, so that a query reading a few columns scans only those.
+    # Copies within a manifest are identical, so the labelled copy of each column wins
+    # consistently; an unlabelled-only passenger keeps its own values.
+    aggs = [F.max_by(F.col(c), F.col("_rank")).alias(c) for c in rest]
+    return both.groupBy("PassengerId").agg(*aggs, F.max("is_train").alias("is_train"))
 
 
 def load_stack(spark: SparkSession, data_dir: str) -> DataFrame:
