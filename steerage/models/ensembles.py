@@ -220,12 +220,22 @@ def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[F
     probability (classification), value (regression) or margin (stumps).
     """
     sizes = rows.agg(*[F.count(F.when(f.train, F.lit(1))).alias(f"f{f.fit_id}") for f in fits]).first()
-    for f in fits:
-        if sizes[f"f{f.fit_id}"] > LOCAL_FIT_MAX_ROWS:
+    large = [f for f in fits if sizes[f"f{f.fit_id}"] > LOCAL_FIT_MAX_ROWS]
+    for f in large:
+        if f.spec.kind not in MLLIB_KINDS:
             raise ValueError(
                 f"fit {f.fit_id} has {sizes[f'f{f.fit_id}']} training rows, above the per-task limit "
-                f"{LOCAL_FIT_MAX_ROWS}; use fit_mllib for data of this size"
+                f"{LOCAL_FIT_MAX_ROWS}, and {f.spec.kind} has no distributed learner"
             )
+    if large:
+        local = [f for f in fits if f not in large]
+        parts = [fit_mllib(rows, features, label, key, f) for f in large]
+        if local:
+            parts.append(run_fits(rows, features, label, key, local))
+        scores, importances = parts[0]
+        for sc, im in parts[1:]:
+            scores, importances = scores.unionByName(sc), importances.unionByName(im)
+        return scores, importances
     cells = []
     for f in fits:
         for b in range(f.batches):
@@ -256,6 +266,57 @@ def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[F
     return scores, importances
 
 
+MLLIB_KINDS = ("forest", "gbt", "tree")
+
+
+def fit_mllib(rows: DataFrame, features: list, label: str, key: str, fit: Fit) -> tuple[DataFrame, DataFrame]:
+    """Train one fit with MLlib's distributed tree learners; same outputs as ``run_fits``.
+
+    Used when a fit's training rows do not fit one task. MLlib bins features (32 bins),
+    caps depth at 30 and bootstraps with Poisson draws; ``min_samples_split`` becomes
+    ``minInstancesPerNode = ceil(min_samples_split / 2)``.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+
+    spec = fit.spec
+    spark = rows.sparkSession
+    weight = F.lit(1.0)
+    if spec.class_weight:
+        for c, w in spec.class_weight.items():
+            weight = F.when(F.col(label) == c, F.lit(float(w))).otherwise(weight)
+    data = rows.select(
+        F.col(key).cast("long").alias(key), *[F.col(c).cast("double").alias(c) for c in features],
+        F.col(label).cast("double").alias(label), weight.alias("_w"), fit.train.alias("_train"), fit.score.alias("_score"),
+    )
+    data = VectorAssembler(inputCols=features, outputCol="_x").transform(data)
+    depth = min(30, spec.max_depth if spec.max_depth is not None else 30)
+    subset = {"sqrt": "sqrt", None: "all"}.get(spec.max_features, str(spec.max_features))
+    common = dict(featuresCol="_x", labelCol=label, maxDepth=depth, seed=spec.seed,
+                  minInstancesPerNode=max(1, math.ceil(spec.min_samples_split / 2)))
+    classify = spec.task == "classification"
+    if spec.kind == "forest":
+        cls = RandomForestClassifier if classify else RandomForestRegressor
+        est = cls(numTrees=spec.n_estimators, featureSubsetStrategy=subset, weightCol="_w", bootstrap=spec.bootstrap, **common)
+    elif spec.kind == "gbt":
+        cls = GBTClassifier if classify else GBTRegressor
+        est = cls(maxIter=spec.n_estimators, stepSize=spec.learning_rate, featureSubsetStrategy=subset, weightCol="_w", **common)
+    else:
+        cls = DecisionTreeClassifier if classify else DecisionTreeRegressor
+        est = cls(weightCol="_w", **common)
+    model = est.fit(data.filter(F.col("_train")))
+    scored = model.transform(data.filter(F.col("_score")))
+    value = vector_to_array(F.col("probability"))[1] if classify else F.col("prediction")
+    scores = scored.select(F.lit(fit.fit_id).alias("fit_id"), F.col(key).alias("key"), value.alias("score"))
+    imp = model.featureImportances.toArray()
+    importances = spark.createDataFrame(
+        [(fit.fit_id, i, float(v)) for i, v in enumerate(imp)], "fit_id int, idx int, importance double"
+    )
+    return scores, importances
+
+
 def importance_table(importances: DataFrame, features: list, fit_id: int) -> DataFrame:
     """(feature, importance, rank) for one fit: normalized to sum 1, ranked descending, ties by name."""
     from pyspark.sql import Window
