@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states what the feature queries return.
+"""Building blocks of the DuckDB statements that state what the feature queries return.
 
 The statements are written for DuckDB over the manifests registered as views named
 ``manifest_train``, ``manifest_test`` and ``manifest_lines``; the tests run them next

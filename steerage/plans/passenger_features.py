@@ -23,7 +23,7 @@ from steerage.plans.features import (
     with_fare_bins,
     with_fare_per_head,
 )
-from steerage.plans.oracle_sql import ROW_FEATURES_CTE, STACK_CTE
+from steerage.plans.expected_sql import ROW_FEATURES_CTE, STACK_CTE
 from steerage.sources.manifest import MANIFEST_COLUMNS, load_stack
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from steerage.functions.missing import clean_double, present
 from steerage.operators import profile as prof
-from steerage.plans.oracle_sql import STACK_CTE
+from steerage.plans.expected_sql import STACK_CTE
 from steerage.sources.manifest import (
     MANIFEST_COLUMNS,
     SHARED_COLUMNS,
