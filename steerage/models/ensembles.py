@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steerage.models.tree_kernel import TreeSpec, bin_features, cut_points, grow_tree, grow_trees
+from steerage.models.tree_kernel import TreeSpec, bin_features, cut_points, grow_tree, grow_trees, prepare
 
 LOCAL_FIT_MAX_ROWS = 2_000_000
 OUTPUT_SCHEMA = "fit_id int, kind string, key long, idx int, value double, weight double"
@@ -100,7 +100,7 @@ def train_and_score(spec: EnsembleSpec, X, y, Xs, fit_id: int, trees: range):
     if spec.kind in ("forest", "tree"):
         # Bootstrap draws are seeded per tree; the trees of a batch grow together.
         W = np.stack([_sample_weights(spec, y, n, _rng(spec.seed, fit_id, t)) for t in trees])
-        grown = grow_trees(X, y, W, _tree_spec(spec, d), _rng(spec.seed, fit_id, 1_000_000 + trees.start), cuts, Xb)
+        grown = grow_trees(X, y, W, _tree_spec(spec, d), _rng(spec.seed, fit_id, 1_000_000 + trees.start), cuts, Xb, prepared=prepare(X, cuts, Xb))
         for tree in grown:
             out = tree.predict(Xs)
             score += out[:, 1] if spec.task == "classification" else out[:, 0]
@@ -125,13 +125,15 @@ def train_and_score(spec: EnsembleSpec, X, y, Xs, fit_id: int, trees: range):
             f0 = float(y.mean())
         Fx, Fs = np.full(n, f0), np.full(len(Xs), f0)
         tspec = _tree_spec(spec, d, task="regression")
+        prep = prepare(X, cuts, Xb)
+        W1 = w[None, :]
         for _ in range(spec.n_estimators):
             if spec.task == "classification":
                 prob = 1.0 / (1.0 + np.exp(-Fx))
                 resid = y - prob
             else:
                 resid = y - Fx
-            tree = grow_tree(X, resid, w, tspec, rng, cuts, Xb)
+            tree = grow_trees(X, resid, W1, tspec, rng, prepared=prep)[0]
             if spec.task == "classification":
                 leaves = tree.leaf_index(X)
                 num = np.bincount(leaves, weights=resid, minlength=len(tree.feature))
@@ -150,8 +152,9 @@ def train_and_score(spec: EnsembleSpec, X, y, Xs, fit_id: int, trees: range):
         eps = np.finfo(float).eps
         stump = replace(_tree_spec(spec, d, max_features=None, max_depth=1))
         stump.min_samples_split = 2
+        prep = prepare(X, cuts, Xb)
         for _ in range(spec.n_estimators):
-            tree = grow_tree(X, y, w, stump, rng, cuts, Xb)
+            tree = grow_trees(X, y, w[None, :], stump, rng, prepared=prep)[0]
             proba = np.clip(tree.predict(X), eps, None)
             logp = np.log(proba)
             # Real-valued boosting for two classes: y coded +1 / -1 over the two columns.

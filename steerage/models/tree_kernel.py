@@ -271,7 +271,7 @@ def grow_tree(X, y, w, spec: TreeSpec, rng, cuts=None, Xb=None) -> Tree:
     return Tree(feature, threshold, left, right, value, np.maximum(importance, 0.0), depth)
 
 
-def grow_trees(X, y, W, spec: TreeSpec, rng, cuts=None, Xb=None, max_rows: int = 1_500_000) -> list:
+def grow_trees(X, y, W, spec: TreeSpec, rng, cuts=None, Xb=None, max_rows: int = 1_500_000, prepared: dict | None = None) -> list:
     """Grow one tree per row of the weight matrix ``W`` (trees x rows), several at a time.
 
     Trees are grown together in chunks whose weighted rows total at most ``max_rows``:
@@ -279,35 +279,48 @@ def grow_trees(X, y, W, spec: TreeSpec, rng, cuts=None, Xb=None, max_rows: int =
     over all trees. Returns one ``Tree`` per row of ``W``.
     """
     out = []
-    n = X.shape[0]
     per_tree = max(1, int(np.mean([(w > 0).sum() for w in W[: min(len(W), 8)]])) if len(W) else 1)
     chunk = max(1, max_rows // per_tree)
-    if spec.splitter == "best" and Xb is None:
-        Xb = bin_features(X, cuts)
+    prep = prepared if prepared is not None else prepare(X, cuts, Xb, spec.splitter)
     for start in range(0, len(W), chunk):
-        out.extend(_grow_chunk(X, y, W[start : start + chunk], spec, rng, cuts, Xb))
+        out.extend(_grow_chunk(X, y, W[start : start + chunk], spec, rng, prep))
     return out
 
 
-def _grow_chunk(X, y, W, spec: TreeSpec, rng, cuts, Xb) -> list:
+def prepare(X, cuts=None, Xb=None, splitter: str = "best") -> dict:
+    """Per-fit invariants shared by every tree grown on ``X``: bins and the cut table."""
+    prep = {"cuts": cuts}
+    if splitter == "best":
+        d = X.shape[1]
+        Xb = Xb if Xb is not None else bin_features(X, cuts)
+        nb = max(len(c) for c in cuts) + 1 if cuts else 1
+        table = np.full((d, nb), np.inf)
+        for j, c in enumerate(cuts):
+            table[j, : len(c)] = c
+        prep.update(nb=nb, cut_table=table, Xb=Xb.astype(np.int16 if nb < 32000 else np.int64))
+    return prep
+
+
+def _grow_chunk(X, y, W, spec: TreeSpec, rng, prep) -> list:
     n, d = X.shape
     T = len(W)
-    rows_of, tree_of, w_of = [], [], []
-    for t in range(T):
-        idx = np.nonzero(W[t] > 0)[0]
-        rows_of.append(idx)
-        tree_of.append(np.full(len(idx), t, dtype=np.int64))
-        w_of.append(W[t, idx])
-    row_id = np.concatenate(rows_of)
-    row_tree = np.concatenate(tree_of)
-    targets = _targets(y[row_id], np.concatenate(w_of), spec)
+    if T == 1 and (W[0] > 0).all():
+        row_id = np.arange(n)
+        row_tree = np.zeros(n, dtype=np.int64)
+        targets = _targets(y, W[0], spec)
+    else:
+        rows_of, tree_of, w_of = [], [], []
+        for t in range(T):
+            idx = np.nonzero(W[t] > 0)[0]
+            rows_of.append(idx)
+            tree_of.append(np.full(len(idx), t, dtype=np.int64))
+            w_of.append(W[t, idx])
+        row_id = np.concatenate(rows_of)
+        row_tree = np.concatenate(tree_of)
+        targets = _targets(y[row_id], np.concatenate(w_of), spec)
     S = targets.shape[1]
     if spec.splitter == "best":
-        nb = max(len(c) for c in cuts) + 1 if cuts else 1
-        cut_table = np.full((d, nb), np.inf)
-        for j, c in enumerate(cuts):
-            cut_table[j, : len(c)] = c
-        Xb_small = Xb.astype(np.int16 if nb < 32000 else np.int64)
+        nb, cut_table, Xb_small = prep["nb"], prep["cut_table"], prep["Xb"]
     out_dim = spec.n_classes if spec.task == "classification" else 1
     feature = np.full(T, -1, dtype=np.int64)
     threshold = np.zeros(T)
