@@ -99,6 +99,20 @@ def test_approximate_fare_bins_follow_their_edges(spark, data_dir):
     rows = passenger_features.fare_quantile_bins_approx(spark, data_dir).collect()
     edges = rows[0]["edges"]
     assert all(a < b for a, b in zip(edges, edges[1:]))
+    exact = {r["PassengerId"]: r["fare_per_head"] for r in passenger_features.fare_per_head(spark, data_dir).collect()}
+    v = np.sort(np.array([x for x in exact.values() if x is not None]))
+    n = len(v)
+    assert edges[0] == v[0] and edges[-1] == v[-1]
+    for p, e in zip([0.2, 0.4, 0.6, 0.8], edges[1:-1]):
+        ranks = np.nonzero(v == e)[0]
+        assert len(ranks) and np.min(np.abs(ranks - p * (n - 1))) <= 0.001 * n
+    for r in rows:
+        x = exact[r["PassengerId"]]
+        if x is None:
+            assert r["fare_bin"] is None
+        else:
+            want = 0 if x <= edges[1] else next(j for j in range(1, 5) if edges[j] < x <= edges[j + 1])
+            assert r["fare_bin"] == want
 
 
 def test_cardinality_estimates_within_two_percent(spark, data_dir):
