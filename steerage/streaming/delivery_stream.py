@@ -4,9 +4,9 @@ The source is a folder into which delivery files land; each file holds the lines
 one delivery (file_name, line_no, received_at, line) and arrives whole. The file
 source hands files to micro-batches in arrival order, never splitting one. Each
 micro-batch parses its lines, writes its quarantined lines to its own partition of the
-quarantine table, and writes a new version of the manifest: the previous version
-merged with the batch's valid rows, the latest delivery of each passenger winning.
-Late files are merged like any other; the merge is a maximum over
+quarantine table, and upserts its valid rows into the manifest, a keyed log
+(``versioned.KeyedLog``) in which the latest delivery of each passenger wins. Late
+files are merged like any other; the merge is a maximum over
 (received_at, file_name, line_no), so arrival order never changes the result.
 
 The checkpoint folder records which files each batch took, so a restart continues
@@ -39,27 +39,31 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     )
 
 
-def merge_batch(state_dir: str):
-    """The foreachBatch function: quarantine, then write manifest version ``batch_id``."""
+def manifest_log(state_dir: str, compact_every: int = 50) -> versioned.KeyedLog:
+    return versioned.KeyedLog(f"{state_dir}/manifest", dl.latest_per_passenger, compact_every)
+
+
+def merge_batch(state_dir: str, compact_every: int = 50):
+    """The foreachBatch function: quarantine bad lines, upsert valid rows."""
+    log = manifest_log(state_dir, compact_every)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = dl.parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         dl.quarantined(parsed).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
-        rows = dl.valid_rows(parsed)
-        current = versioned.read_before(spark, f"{state_dir}/manifest", batch_id)
-        merged = dl.latest_per_passenger(rows) if current is None else dl.upsert(current, rows)
-        versioned.write_version(merged.select(*MANIFEST_COLUMNS), f"{state_dir}/manifest", batch_id)
+        log.write_batch(dl.valid_rows(parsed).select(*MANIFEST_COLUMNS), batch_id)
         parsed.unpersist()
 
     return run
 
 
-def run_delivery_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1, timeout_s: int | None = None) -> None:
+def run_delivery_stream(
+    spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1, timeout_s: int | None = None,
+    compact_every: int = 50,
+) -> None:
     """Process every file that has landed in ``source_dir`` and stop; resumable."""
     query = (
         line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(merge_batch(state_dir))
+        .writeStream.foreachBatch(merge_batch(state_dir, compact_every))
         .option("checkpointLocation", f"{state_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -70,7 +74,7 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, state_dir: str, fi
 
 
 def current_manifest(spark: SparkSession, state_dir: str) -> DataFrame:
-    df = versioned.read_latest(spark, f"{state_dir}/manifest")
+    df = manifest_log(state_dir).current(spark)
     if df is None:
         return spark.createDataFrame([], "PassengerId bigint").select("PassengerId")
     return df.select(*MANIFEST_COLUMNS)

@@ -1,14 +1,14 @@
 """Streaming survival scores of delivered unlabelled passengers.
 
 Each micro-batch keeps the valid lines of unlabelled files (files whose header has no
-``Survived`` column), merges them into the state table of the latest line per
-passenger, and writes a new version of the score table from it. Scores use a fixed
-logistic rule; restarts resume from the checkpoint as in ``delivery_stream``.
+``Survived`` column), scores them with a fixed logistic rule, and upserts the scored
+rows into the score table, a keyed log in which the latest line of each passenger
+(by received_at, file_name, line_no) wins. Restarts resume from the checkpoint as in
+``delivery_stream``.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +36,24 @@ def unlabelled_rows(parsed: DataFrame) -> DataFrame:
     return dl.valid_rows(parsed.filter(~F.col("labelled")))
 
 
-def score_batch(state_dir: str, coef: dict):
+def _latest_score(rows: DataFrame) -> DataFrame:
+    order = F.struct("received_at", "file_name", "line_no")
+    rest = ["probability", "Survived", "received_at", "file_name", "line_no"]
+    return rows.groupBy("PassengerId").agg(*[F.max_by(F.col(c), order).alias(c) for c in rest])
+
+
+def score_log(state_dir: str, compact_every: int = 50) -> versioned.KeyedLog:
+    return versioned.KeyedLog(f"{state_dir}/scores", _latest_score, compact_every)
+
+
+def score_batch(state_dir: str, coef: dict, compact_every: int = 50):
+    log = score_log(state_dir, compact_every)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = dl.parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = dl.parse_lines(batch)
         rows = unlabelled_rows(parsed)
-        current = versioned.read_before(spark, f"{state_dir}/latest", batch_id)
-        merged = dl.latest_per_passenger(rows) if current is None else dl.upsert(current, rows)
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        versioned.write_version(merged, f"{state_dir}/latest", batch_id)
-        versioned.write_version(merged.select("PassengerId", *score_columns(coef)), f"{state_dir}/scores", batch_id)
-        merged.unpersist()
-        parsed.unpersist()
+        scored = rows.select("PassengerId", *score_columns(coef), "received_at", "file_name", "line_no")
+        log.write_batch(scored, batch_id)
 
     return run
 
@@ -70,7 +76,7 @@ def run_scoring_stream(
 
 
 def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    df = versioned.read_latest(spark, f"{state_dir}/scores")
+    df = score_log(state_dir).current(spark)
     if df is None:
         return spark.createDataFrame([], "PassengerId bigint, probability double, Survived int")
     return df.select("PassengerId", "probability", "Survived")

@@ -1,13 +1,19 @@
-"""Versioned tables written by streaming micro-batches.
+"""Keyed tables maintained by streaming micro-batches, in log-structured form.
 
-Batch ``b`` writes version ``v=b`` of a table in full, computed from the newest
-complete version older than ``b``. A replayed batch recomputes and overwrites the same
-version from the same inputs, so every delivery takes effect exactly once; readers use
-the newest version that carries Spark's ``_SUCCESS`` marker.
+Batch ``b`` writes only its own rows, as delta ``batch=b``. Every ``compact_every``
+batches the deltas are folded into a new base version ``v=b``: the previous base and
+all deltas up to ``b``, reduced to one row per key. A reader combines the newest
+complete base with the deltas written after it. The reduction (latest delivery wins)
+is an associative maximum, so the order of deltas and compactions never changes the
+result, and a replayed batch rewrites exactly the delta (and base) it wrote before:
+every delivery takes effect once. A batch costs work in proportion to its own rows;
+only compactions touch the whole table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,28 +23,49 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def complete_versions(spark: SparkSession, base: str) -> list:
+def complete_parts(spark: SparkSession, base: str, prefix: str) -> list:
+    """Sorted numbers of the complete ``{prefix}=N`` folders below ``base``."""
     fs, p, jvm = _fs(spark, base)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
-def read_before(spark: SparkSession, base: str, version: int):
-    """The newest complete version older than ``version``, or None."""
-    older = [v for v in complete_versions(spark, base) if v < version]
-    return spark.read.parquet(f"{base}/v={older[-1]}") if older else None
+class KeyedLog:
+    """A table of one row per key, kept as a base plus per-batch deltas."""
 
+    def __init__(self, root: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 50):
+        self.root = root
+        self.reduce = reduce
+        self.compact_every = compact_every
 
-def read_latest(spark: SparkSession, base: str):
-    v = complete_versions(spark, base)
-    return spark.read.parquet(f"{base}/v={v[-1]}") if v else None
+    def _read(self, spark: SparkSession, upto: int | None) -> DataFrame | None:
+        bases = [v for v in complete_parts(spark, f"{self.root}/base", "v") if upto is None or v <= upto]
+        start = bases[-1] if bases else -1
+        deltas = [
+            b for b in complete_parts(spark, f"{self.root}/delta", "batch") if b > start and (upto is None or b <= upto)
+        ]
+        parts = ([spark.read.parquet(f"{self.root}/base/v={start}")] if bases else []) + [
+            spark.read.parquet(f"{self.root}/delta/batch={b}") for b in deltas
+        ]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return self.reduce(out)
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        self.reduce(rows).write.mode("overwrite").parquet(f"{self.root}/delta/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            merged = self._read(spark, batch_id)
+            merged.write.mode("overwrite").parquet(f"{self.root}/base/v={batch_id}")
 
-def write_version(df: DataFrame, base: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{base}/v={version}")
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        return self._read(spark, None)
