@@ -1,0 +1,153 @@
+"""General relational operators over DataFrames, named for what they do.
+
+They are thin, plan-level compositions of DataFrame operations: nothing is collected,
+and every join is a keyed join that AQE may turn into a broadcast from measured sizes.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def select_columns(df: DataFrame, names: list) -> DataFrame:
+    return df.select(*names)
+
+
+def select_regex(df: DataFrame, pattern: str) -> DataFrame:
+    """Columns whose name matches ``pattern`` anywhere, in table order."""
+    rx = re.compile(pattern)
+    return df.select(*[f"`{c}`" for c in df.columns if rx.search(c)])
+
+
+def drop_columns(df: DataFrame, names: list) -> DataFrame:
+    return df.drop(*names)
+
+
+def rename_columns(df: DataFrame, mapping: dict | Callable[[str], str]) -> DataFrame:
+    """Rename by a dict or by a function of the old name."""
+    if callable(mapping):
+        mapping = {c: mapping(c) for c in df.columns}
+    return df.withColumnsRenamed(mapping)
+
+
+def constant_column(df: DataFrame, name: str, value) -> DataFrame:
+    return df.withColumn(name, F.lit(value))
+
+
+def null_split(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """(rows with a value, rows without one)."""
+    return df.filter(F.col(column).isNotNull()), df.filter(F.col(column).isNull())
+
+
+def conditional_update(df: DataFrame, column: str, condition: Column, value) -> DataFrame:
+    """Overwrite ``column`` with ``value`` where ``condition`` holds (a NULL condition keeps the value)."""
+    new = value if isinstance(value, Column) else F.lit(value)
+    return df.withColumn(column, F.when(condition, new).otherwise(F.col(column)))
+
+
+def left_join_lookup(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Attach a many-to-one lookup table on ``key``; unmatched rows keep NULLs."""
+    return df.join(table, key, "left")
+
+
+def aligned_counts(keys: DataFrame, rows: DataFrame, key: str, condition: Column, name: str) -> DataFrame:
+    """For every key, the number of ``rows`` meeting ``condition``; 0 when there are none."""
+    counts = rows.groupBy(key).agg(F.count(F.when(condition, F.lit(1))).alias(name))
+    return keys.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+
+
+def semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys``."""
+    return df.join(keys.select(key), key, "left_semi")
+
+
+def patch_missing(df: DataFrame, column: str, predictions: DataFrame, key: str, prediction: str) -> DataFrame:
+    """Fill the NULL cells of ``column`` from ``predictions`` keyed by ``key``; present values stay."""
+    p = predictions.select(F.col(key), F.col(prediction).alias("_patch"))
+    return df.join(p, key, "left").withColumn(column, F.coalesce(F.col(column), F.col("_patch"))).drop("_patch")
+
+
+def stack_tables(first: DataFrame, second: DataFrame, source: str = "source") -> DataFrame:
+    """Union by name; columns missing on one side become NULL; ``source`` tells the inputs apart."""
+    return first.withColumn(source, F.lit(0)).unionByName(second.withColumn(source, F.lit(1)), allowMissingColumns=True)
+
+
+def union_keep_first(lists: list[DataFrame], value: str, order: str) -> DataFrame:
+    """Distinct values of several ranked lists, in order of first occurrence.
+
+    List i's row with rank r comes before list j's when (i, r) < (j, r'). Returns
+    (value, position) with positions from 1.
+    """
+    parts = [d.select(F.col(value), F.struct(F.lit(i).alias("l"), F.col(order).alias("r")).alias("_at")) for i, d in enumerate(lists)]
+    allv = parts[0]
+    for p in parts[1:]:
+        allv = allv.unionByName(p)
+    first = allv.groupBy(value).agg(F.min("_at").alias("_at"))
+    # One row per distinct value of the lists.
+    pos = F.row_number().over(Window.orderBy(F.col("_at.l"), F.col("_at.r")))
+    return first.select(value, pos.alias("position"))
+
+
+def top_n(df: DataFrame, order: list, n: int, rank: str = "rank") -> DataFrame:
+    """First ``n`` rows of an ordering, with their rank from 1 (a per-partition top-n, then one merge)."""
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def column_mode(df: DataFrame, column: str) -> DataFrame:
+    """One row: the most frequent non-NULL value and its count; a tie goes to the smallest value."""
+    return (
+        df.filter(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col(column).asc())
+        .limit(1)
+    )
+
+
+def group_mean_transform(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """The group's mean of ``column`` on every row, by an aggregation joined back (no window over few keys)."""
+    means = df.groupBy(key).agg(F.avg(column).alias(name))
+    return df.join(means, key, "left")
+
+
+def group_count_transform(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """The group's non-NULL count of ``column`` on every row."""
+    counts = df.groupBy(key).agg(F.count(column).alias(name))
+    return df.join(counts, key, "left")
+
+
+def row_mode(columns: list) -> Column:
+    """Most frequent value across ``columns`` within a row, NULLs ignored; the smallest on a tie."""
+    arr = F.filter(F.array(*[F.col(c) for c in columns]), lambda x: x.isNotNull())
+    counted = F.transform(arr, lambda x: F.struct(F.size(F.filter(arr, lambda y: y == x)).alias("n"), x.alias("v")))
+    best = F.array_max(F.transform(counted, lambda s: s["n"]))
+    return F.array_min(F.transform(F.filter(counted, lambda s: s["n"] == best), lambda s: s["v"]))
+
+
+def map_column(df: DataFrame, column: str, fn: Callable, return_type: T.DataType, name: str | None = None) -> DataFrame:
+    """Apply a caller's function of one value with an Arrow-batched pandas UDF."""
+    udf = F.pandas_udf(lambda s: s.map(fn), return_type)
+    return df.withColumn(name or column, udf(F.col(column)))
+
+
+def map_rows(df: DataFrame, columns: list, fn: Callable, return_type: T.DataType, name: str, **kwargs) -> DataFrame:
+    """Apply a caller's function of a row (a dict of ``columns``) with extra keyword arguments."""
+    def run(frame):
+        # A struct column arrives as one pandas DataFrame per Arrow batch.
+        return frame.apply(lambda r: fn(r.to_dict(), **kwargs), axis=1)
+
+    udf = F.pandas_udf(run, return_type)
+    return df.withColumn(name, udf(F.struct(*[F.col(c) for c in columns])))
+
+
+def assemble_features(df: DataFrame, names: list, output: str = "features") -> DataFrame:
+    """A vector column of ``names`` (kept in this order, so models read columns by name)."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=names, outputCol=output, handleInvalid="keep").transform(df)

@@ -1,0 +1,75 @@
+"""General relational operators, against small rows built here."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from steerage.operators import relational as rel
+from steerage.sources.sinks import csv_scan
+
+
+@pytest.fixture(scope="module")
+def people(spark):
+    # Made-up rows for the test.
+    rows = [(1, "a", 3, 10.0, None), (2, "b", 1, None, "x"), (3, "a", 1, 30.0, "y"), (4, None, 2, 40.0, "x")]
+    return spark.createDataFrame(rows, "id long, g string, k int, v double, c string")
+
+
+def test_projection_helpers(people):
+    renamed = rel.rename_columns(people, lambda c: c + "_scaled" if c == "v" else c)
+    assert rel.select_regex(renamed, "v_.*").columns == ["v_scaled"]
+    assert rel.select_regex(renamed, "^[gk]$").columns == ["g", "k"]
+    assert rel.drop_columns(people, ["v", "c"]).columns == ["id", "g", "k"]
+    with_v, without_v = rel.null_split(people, "v")
+    assert (with_v.count(), without_v.count()) == (3, 1)
+    upd = {r["id"]: r["v"] for r in rel.conditional_update(people, "v", F.col("k") == 1, 0.0).collect()}
+    assert upd == {1: 10.0, 2: 0.0, 3: 0.0, 4: 40.0}
+
+
+def test_keyed_joins(spark, people):
+    keys = spark.createDataFrame([("a",), ("b",), ("z",)], "g string")
+    counts = {r["g"]: r["n"] for r in rel.aligned_counts(keys, people, "g", F.col("k") == 1, "n").collect()}
+    assert counts == {"a": 1, "b": 1, "z": 0}
+    assert sorted(r["id"] for r in rel.semi_join(people, spark.createDataFrame([(2,), (4,)], "id long"), "id").collect()) == [2, 4]
+    preds = spark.createDataFrame([(2, 99.0), (3, -1.0)], "id long, p double")
+    patched = {r["id"]: r["v"] for r in rel.patch_missing(people, "v", preds, "id", "p").collect()}
+    assert patched == {1: 10.0, 2: 99.0, 3: 30.0, 4: 40.0}
+    means = {r["id"]: r["m"] for r in rel.group_mean_transform(people, "g", "v", "m").collect()}
+    assert means[1] == 20.0 and means[2] is None
+
+
+def test_ordering_helpers(spark, people):
+    a = spark.createDataFrame([("x", 1), ("y", 2)], "f string, r int")
+    b = spark.createDataFrame([("z", 1), ("x", 2), ("w", 3)], "f string, r int")
+    merged = [r["f"] for r in rel.union_keep_first([a, b], "f", "r").orderBy("position").collect()]
+    assert merged == ["x", "y", "z", "w"]
+    top = rel.top_n(people, [F.col("k").desc(), F.col("id").asc()], 2).collect()
+    assert [(r["id"], r["rank"]) for r in top] == [(1, 1), (4, 2)]
+    mode = rel.column_mode(people, "c").first()
+    assert (mode["c"], mode["n"]) == ("x", 2)
+    stacked = rel.stack_tables(people.select("id", "g"), people.select("id", "k"))
+    assert stacked.count() == 8 and set(stacked.columns) == {"id", "g", "k", "source"}
+
+
+def test_row_mode_prefers_the_smallest_on_a_tie(spark):
+    df = spark.createDataFrame([(1, 2, 2), (3, 1, None), (5, 5, 4)], "a int, b int, c int")
+    assert [r["m"] for r in df.select(rel.row_mode(["a", "b", "c"]).alias("m")).collect()] == [2, 1, 5]
+
+
+def test_user_functions_run_as_pandas_udfs(people):
+    out = rel.map_column(people, "g", lambda x: None if x is None else x.upper(), T.StringType(), "G")
+    assert sorted((r["G"] or "") for r in out.collect()) == ["", "A", "A", "B"]
+    rows = rel.map_rows(people, ["k", "v"], lambda r, scale: (r["k"] or 0) * scale, T.DoubleType(), "ks", scale=2.0)
+    assert sorted(r["ks"] for r in rows.collect()) == [2.0, 2.0, 4.0, 6.0]
+
+
+def test_csv_scan_reads_quoted_fields_and_overrides_types(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    # Made-up CSV for the test, with a quoted comma and doubled quotes.
+    path.write_text('PassengerId,Name,Age\n1,"Frey, Miss. Zoe ""Zo"", Jr",4\n2,"Abel, Mr. Tom",\n')
+    df = csv_scan(spark, str(path), overrides={"Age": "double"})
+    rows = {r["PassengerId"]: r for r in df.collect()}
+    assert rows[1]["Name"] == 'Frey, Miss. Zoe "Zo", Jr' and rows[1]["Age"] == 4.0 and rows[2]["Age"] is None
+    assert dict(df.dtypes)["Age"] == "double"
