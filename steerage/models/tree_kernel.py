@@ -378,7 +378,8 @@ def _grow_chunk(X, y, W, spec: TreeSpec, rng, prep) -> list:
             best_feat = np.zeros(m, dtype=np.int64)
             best_thr = np.zeros(m)
             # Nodes are processed in blocks so that the dense histogram stays small.
-            block = max(1, 4_000_000 // max(1, k * nb * S))
+            S_split = 2 if (spec.task == "regression" or S == 2) else S
+            block = max(1, 4_000_000 // max(1, k * nb * S_split))
             for b0 in range(0, m, block):
                 b1 = min(m, b0 + block)
                 lo_r, hi_r = np.searchsorted(loc, [b0, b1])
@@ -388,13 +389,15 @@ def _grow_chunk(X, y, W, spec: TreeSpec, rng, prep) -> list:
                 sl = slice(lo_r, hi_r)
                 ok_b = okc[sl]
                 idx = ((slot[sl] - b0 * k) * nb + bins[sl])[ok_b]
-                hist = np.zeros((mb * k * nb, S))
-                for s_ in range(S):
+                # The split score needs (weight, weighted sum) for regression and the two
+                # class weights for classification: two statistics per bin either way.
+                hist = np.zeros((mb * k * nb, S_split))
+                for s_ in range(S_split):
                     wts = np.broadcast_to(targets[live[sl], s_][:, None], ok_b.shape)[ok_b]
                     hist[:, s_] = np.bincount(idx, weights=wts, minlength=mb * k * nb)
-                hist = hist.reshape(mb, k, nb, S)
+                hist = hist.reshape(mb, k, nb, S_split)
                 cum = np.cumsum(hist, axis=2)[:, :, :-1, :]
-                rest = stats[b0:b1, None, None, :] - cum
+                rest = stats[b0:b1, None, None, :S_split] - cum
                 g = _score(cum, spec)
                 g += _score(rest, spec)
                 bad = (_side_weight(cum, spec) <= 1e-12) | (_side_weight(rest, spec) <= 1e-12)
