@@ -346,6 +346,13 @@ def _grow_chunk(X, y, W, spec: TreeSpec, rng, prep) -> list:
             break
         keep = can[loc]
         live, loc = live[keep], loc[keep]
+        # The split search runs over the nodes that may split only, renumbered 0..mc-1.
+        level_m, level_stats = m, stats
+        sel = np.nonzero(can)[0]
+        cmap = np.full(m, -1, dtype=np.int64)
+        cmap[sel] = np.arange(len(sel))
+        loc = cmap[loc]
+        m, stats = len(sel), stats[sel]
         rid = row_id[live]
         order = np.argsort(loc, kind="stable")
         live, loc, rid = live[order], loc[order], rid[order]
@@ -357,14 +364,14 @@ def _grow_chunk(X, y, W, spec: TreeSpec, rng, prep) -> list:
             vals = Xb_small[rid]
             blo[present] = np.minimum.reduceat(vals, starts, axis=0)
             bhi[present] = np.maximum.reduceat(vals, starts, axis=0)
-            valid = (bhi > blo) & can[:, None]
+            valid = bhi > blo
         else:
             lo = np.full((m, d), np.inf)
             hi = np.full((m, d), -np.inf)
             vals = X[rid]
             lo[present] = np.minimum.reduceat(vals, starts, axis=0)
             hi[present] = np.maximum.reduceat(vals, starts, axis=0)
-            valid = (hi > lo) & can[:, None]
+            valid = hi > lo
         del vals
         chosen = _choose(valid, spec.max_features, rng)
         k = chosen.shape[1]
@@ -433,6 +440,12 @@ def _grow_chunk(X, y, W, spec: TreeSpec, rng, prep) -> list:
             best_gain = g[np.arange(m), pick]
             best_feat = np.take_along_axis(cfs_node, pick[:, None], axis=1)[:, 0]
             best_thr = thr[np.arange(m), pick]
+        full_gain = np.full(level_m, -np.inf)
+        full_feat = np.zeros(level_m, dtype=np.int64)
+        full_thr = np.zeros(level_m)
+        full_gain[sel], full_feat[sel], full_thr[sel] = best_gain, best_feat, best_thr
+        best_gain, best_feat, best_thr = full_gain, full_feat, full_thr
+        m, stats = level_m, level_stats
         split = np.isfinite(best_gain) & can
         if not split.any():
             break
