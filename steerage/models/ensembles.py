@@ -192,7 +192,13 @@ def _worker(spec_by_fit: dict, features: list, label: str, key: str, batches_by_
         else:
             trees = range(1)
         if len(X) == 0 or len(trees) == 0:
-            return pd.DataFrame(columns=["fit_id", "kind", "key", "idx", "value", "weight"])
+            return pd.DataFrame(
+                {
+                    "fit_id": pd.Series([], dtype="int32"), "kind": pd.Series([], dtype="object"),
+                    "key": pd.Series([], dtype="int64"), "idx": pd.Series([], dtype="int32"),
+                    "value": pd.Series([], dtype="float64"), "weight": pd.Series([], dtype="float64"),
+                }
+            )
         score, importance, count = train_and_score(spec, X, y, Xs, fit_id, trees)
         preds = pd.DataFrame(
             {"fit_id": fit_id, "kind": "score", "key": sc[key].to_numpy(dtype=np.int64), "idx": -1, "value": score, "weight": float(count)}
