@@ -257,7 +257,7 @@ def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[F
         F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("_g"),
     ).select(key, *features, label, "_g._fit", "_g._batch", "_g._role")
     n_groups = sum(f.batches for f in fits)
-    placed = placed.withColumn("_task", F.col("_fit") * 100_000 + F.col("_batch")).repartitionByRange(n_groups, "_task")
+    placed = placed.withColumn("_task", F.col("_fit").cast("long") * 100_000 + F.col("_batch")).repartitionByRange(n_groups, "_task")
     worker = _worker({f.fit_id: f.spec for f in fits}, features, label, key, {f.fit_id: f.batches for f in fits})
     # Grouping on the range-partitioned key needs no further exchange, and an explicit
     # partition count is never coalesced by AQE, so every group keeps its own task.

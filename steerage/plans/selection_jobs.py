@@ -61,48 +61,71 @@ def selection_table(spark: SparkSession, data_dir: str, seed: int = 0):
     return table, cols, names
 
 
-def grid_search(train: DataFrame, cols: list, kind: str, seed: int = 0, batches: int = 2) -> tuple[DataFrame, EnsembleSpec, DataFrame, int]:
-    """Score each candidate on the stratified folds and refit the best on all rows.
-
-    Returns (candidate report, best spec, refit importances, refit fit id).
-    """
+def _candidate_fits(kind: str, base_id: int, seed: int, batches: int) -> tuple[list, list]:
+    """CV fits (ids base + candidate * folds + fold) and one refit per candidate (base + 900 + candidate)."""
     param, values = GRIDS[kind]
     base = base_spec(kind, seed)
-    fold_of = folds.stratified_kfold_assign(train, "PassengerId", "Survived", N_FOLDS)
-    data = train.join(fold_of, "PassengerId").persist(StorageLevel.MEMORY_AND_DISK)
     per = 1 if kind in ("gbt", "adaboost", "tree") else batches
     fits, candidates = [], []
     for ci, v in enumerate(values):
         spec = replace(base, **{param: v})
         candidates.append(spec)
         for f in range(N_FOLDS):
-            fits.append(Fit(ci * N_FOLDS + f, spec, F.col("fold") != f, F.col("fold") == f, per))
-    scores, _ = run_fits(data, cols, "Survived", "PassengerId", fits)
-    judged = scores.join(data.select(F.col("PassengerId").alias("key"), "Survived", "fold"), "key").filter(
-        (F.col("fit_id") % N_FOLDS) == F.col("fold")
-    )
-    acc = judged.groupBy("fit_id").agg(F.avg((decision(kind, F.col("score")) == F.col("Survived")).cast("double")).alias("acc"))
-    acc_rows = {r["fit_id"]: r["acc"] for r in acc.collect()}
-    report = []
-    for ci, v in enumerate(values):
-        fold_acc = [acc_rows.get(ci * N_FOLDS + f, 0.0) for f in range(N_FOLDS)]
-        mean = sum(fold_acc) / N_FOLDS
-        std = (sum((a - mean) ** 2 for a in fold_acc) / N_FOLDS) ** 0.5
-        report.append((float(v), mean, std))
-    best = max(range(len(values)), key=lambda i: (report[i][1], -i))
-    refit_id = 1000
-    full = Fit(refit_id, candidates[best], F.lit(True), F.lit(True), per)
-    scores, importances = run_fits(data, cols, "Survived", "PassengerId", [full])
-    train_acc = (
-        scores.join(data.select(F.col("PassengerId").alias("key"), "Survived"), "key")
-        .agg(F.avg((decision(kind, F.col("score")) == F.col("Survived")).cast("double")))
-        .first()[0]
-    )
-    rows = [(lr, m, s, i == best, train_acc if i == best else None) for i, (lr, m, s) in enumerate(report)]
-    out = train.sparkSession.createDataFrame(
-        rows, f"{param} double, mean_cv_accuracy double, std_cv_accuracy double, is_best boolean, train_accuracy double"
-    )
-    return out, candidates[best], importances, refit_id
+            fits.append(Fit(base_id + ci * N_FOLDS + f, spec, F.col("fold") != f, F.col("fold") == f, per))
+        fits.append(Fit(base_id + 900 + ci, spec, F.lit(True), F.lit(True), per))
+    return fits, candidates
+
+
+def search_many(train: DataFrame, cols: list, kinds: list, seed: int = 0, batches: int = 2) -> dict:
+    """Tune several models in one Spark job; {kind: (report, best spec, importances, refit id)}.
+
+    Every candidate is refitted on all rows in the same job as the fold fits, so no
+    fit waits for the others; the refit of the best candidate is kept.
+    """
+    fold_of = folds.stratified_kfold_assign(train, "PassengerId", "Survived", N_FOLDS)
+    data = train.join(fold_of, "PassengerId").persist(StorageLevel.MEMORY_AND_DISK)
+    plan, fits = {}, []
+    for mi, kind in enumerate(kinds):
+        base_id = 1000 * (mi + 1)
+        f, c = _candidate_fits(kind, base_id, seed, batches)
+        plan[kind] = (base_id, c)
+        fits.extend(f)
+    scores, importances = run_fits(data, cols, "Survived", "PassengerId", fits)
+    scores, importances = scores.persist(), importances.persist()
+    truth = data.select(F.col("PassengerId").alias("key"), "Survived", "fold")
+    judged = scores.join(truth, "key")
+    out = {}
+    for kind, (base_id, candidates) in plan.items():
+        param, values = GRIDS[kind]
+        own = judged.filter((F.col("fit_id") >= base_id) & (F.col("fit_id") < base_id + 1000))
+        hit = (decision(kind, F.col("score")) == F.col("Survived")).cast("double")
+        cv = own.filter((F.col("fit_id") < base_id + 900) & (((F.col("fit_id") - base_id) % N_FOLDS) == F.col("fold")))
+        acc_rows = {r["fit_id"]: r["acc"] for r in cv.groupBy("fit_id").agg(F.avg(hit).alias("acc")).collect()}
+        train_rows = {
+            r["fit_id"]: r["acc"] for r in own.filter(F.col("fit_id") >= base_id + 900).groupBy("fit_id").agg(F.avg(hit).alias("acc")).collect()
+        }
+        report = []
+        for ci, v in enumerate(values):
+            fold_acc = [acc_rows.get(base_id + ci * N_FOLDS + f, 0.0) for f in range(N_FOLDS)]
+            mean = sum(fold_acc) / N_FOLDS
+            std = (sum((a - mean) ** 2 for a in fold_acc) / N_FOLDS) ** 0.5
+            report.append((float(v), mean, std))
+        best = max(range(len(values)), key=lambda i: (report[i][1], -i))
+        refit_id = base_id + 900 + best
+        rows = [(v, m, sd, i == best, train_rows.get(refit_id) if i == best else None) for i, (v, m, sd) in enumerate(report)]
+        table = train.sparkSession.createDataFrame(
+            rows, f"{param} double, mean_cv_accuracy double, std_cv_accuracy double, is_best boolean, train_accuracy double"
+        )
+        out[kind] = (table, candidates[best], importances, refit_id)
+    return out
+
+
+def grid_search(train: DataFrame, cols: list, kind: str, seed: int = 0, batches: int = 2):
+    """Score each candidate on the stratified folds and refit the best on all rows.
+
+    Returns (candidate report, best spec, refit importances, refit fit id).
+    """
+    return search_many(train, cols, [kind], seed, batches)[kind]
 
 
 def _importances(spark: SparkSession, data_dir: str, kind: str, seed: int = 0) -> DataFrame:
@@ -159,9 +182,10 @@ def consensus(spark: SparkSession, table: DataFrame, cols: list, names: dict, se
     Returns (feature, column, first_model, first_rank, position, and each model's importance).
     """
     train = table.filter(F.col("is_train")).persist(StorageLevel.MEMORY_AND_DISK)
+    searched = search_many(train, cols, CONSENSUS_ORDER, seed)
     tables = []
     for mi, kind in enumerate(CONSENSUS_ORDER):
-        _, _, importances, refit_id = grid_search(train, cols, kind, seed)
+        _, _, importances, refit_id = searched[kind]
         ranked = importance_table(importances, cols, refit_id).withColumn("model", F.lit(kind)).withColumn("model_order", F.lit(mi))
         tables.append(ranked.persist())
     allr = tables[0]
