@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from steerage.sources import delivery as dl
 from steerage.streaming import versioned

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from steerage.sources import delivery as dl
 from steerage.streaming import delivery_stream
