@@ -1,4 +1,4 @@
-"""Distributed global ranking.
+"""Global ranking that stays distributed at any size.
 
 ``row_number() over (order by ...)`` without a partition moves every row into one
 task. Here the rows are range-partitioned and sorted within partitions; each row's
@@ -11,6 +11,7 @@ lost executor cannot renumber them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +24,22 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+SMALL_RANK_ROWS = 100_000
+
+
 def with_global_rank(df: DataFrame, order_by: list, name: str = "rank") -> DataFrame:
     """Add a 0-based rank ``name`` in the order of ``order_by`` (columns or names).
 
-    Ties in ``order_by`` get distinct ranks in an arbitrary but materialized order.
+    Ties in ``order_by`` get distinct ranks in an arbitrary but materialized order. The
+    input is materialized once; when it has at most ``SMALL_RANK_ROWS`` rows (a
+    vocabulary, say) one window over it is cheaper than the distributed numbering.
     """
-    checkpoint_root(df.sparkSession)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= SMALL_RANK_ROWS:
+        # At most SMALL_RANK_ROWS rows: a single-partition window of a checked size.
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    checkpoint_root(df.sparkSession)
     numbered = (
         df.repartitionByRange(_partitions(df), *order)
         .sortWithinPartitions(*order)
