@@ -47,6 +47,8 @@ def with_global_rank(df: DataFrame, order_by: list, name: str = "rank") -> DataF
         .withColumn("_rk_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    # The checkpoint now holds the rows; the cached input is no longer needed.
+    df.unpersist()
     sizes = numbered.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     before = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: the size of this table is bounded by the partition count.
