@@ -12,7 +12,8 @@ these up per fit. Models never travel through the driver.
 A task holds the training rows of one fit, so the number of training rows per fit is
 checked against ``LOCAL_FIT_MAX_ROWS`` before a job starts. Random forests, gradient
 boosting and single trees above that size are trained with MLlib's distributed
-learners instead (see ``fit_mllib``).
+learners instead (see ``fit_mllib``), and boosted stumps with the round-by-round job
+in ``stumps``.
 
 Determinism: each task sorts its rows by key and seeds every bootstrap draw and split
 draw from (seed, fit, tree or batch), so results do not depend on partitioning or
@@ -231,14 +232,14 @@ def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[F
     sizes = rows.agg(*[F.count(F.when(f.train, F.lit(1))).alias(f"f{f.fit_id}") for f in fits]).first()
     large = [f for f in fits if sizes[f"f{f.fit_id}"] > LOCAL_FIT_MAX_ROWS]
     for f in large:
-        if f.spec.kind not in MLLIB_KINDS:
+        if f.spec.kind not in DISTRIBUTED_KINDS:
             raise ValueError(
                 f"fit {f.fit_id} has {sizes[f'f{f.fit_id}']} training rows, above the per-task limit "
                 f"{LOCAL_FIT_MAX_ROWS}, and {f.spec.kind} has no distributed learner"
             )
     if large:
         local = [f for f in fits if f not in large]
-        parts = [fit_mllib(rows, features, label, key, f) for f in large]
+        parts = [_fit_distributed(rows, features, label, key, f) for f in large]
         if local:
             parts.append(run_fits(rows, features, label, key, local))
         scores, importances = parts[0]
@@ -276,6 +277,23 @@ def run_fits(rows: DataFrame, features: list, label: str, key: str, fits: list[F
 
 
 MLLIB_KINDS = ("forest", "gbt", "tree")
+DISTRIBUTED_KINDS = MLLIB_KINDS + ("adaboost",)
+
+
+def _fit_distributed(rows: DataFrame, features: list, label: str, key: str, fit: Fit) -> tuple[DataFrame, DataFrame]:
+    """A fit too large for one task: MLlib for trees, forests and boosting; the round-by-round job for stumps."""
+    if fit.spec.kind == "adaboost":
+        from steerage.models.stumps import fit_stumps_distributed
+
+        scores, imp = fit_stumps_distributed(
+            rows, features, label, key, fit.train, fit.score, fit.spec.n_estimators, fit.spec.learning_rate
+        )
+        spark = rows.sparkSession
+        importances = spark.createDataFrame(
+            [(fit.fit_id, i, float(v)) for i, v in enumerate(imp)], "fit_id int, idx int, importance double"
+        )
+        return scores.select(F.lit(fit.fit_id).alias("fit_id"), "key", "score"), importances
+    return fit_mllib(rows, features, label, key, fit)
 
 
 def fit_mllib(rows: DataFrame, features: list, label: str, key: str, fit: Fit) -> tuple[DataFrame, DataFrame]:

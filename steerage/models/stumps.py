@@ -1,0 +1,92 @@
+"""Real-valued boosting of decision stumps as a distributed job, for data of any size.
+
+Features are binned once at approximate quantiles. Each round is one aggregation over
+the rows: the current weights summed per (feature, bin, class), a table of
+features x bins x 2 numbers. The driver picks the stump with the lowest weighted Gini
+impurity from it, and one projection updates every row's weight by
+``exp(-rate * 0.5 * sum_k y_k log p_k(x))`` and its margin by ``log p_1 - log p_0`` of the
+stump's leaf (two classes, y coded +1 / -1). Lineage is cut by a checkpoint to the
+shared folder every ``checkpoint_every`` rounds.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from steerage.session import checkpoint_root
+
+
+def fit_stumps_distributed(
+    rows: DataFrame, features: list, label: str, key: str, train, score, n_rounds: int, rate: float,
+    n_bins: int = 32, checkpoint_every: int = 20,
+) -> tuple[DataFrame, np.ndarray]:
+    """Boost stumps on rows where ``train`` holds; return (key, margin) for ``score`` rows, importances."""
+    checkpoint_root(rows.sparkSession)
+    eps = float(np.finfo(float).eps)
+    base = rows.select(
+        F.col(key).cast("long").alias("key"), *[F.col(c).cast("double").alias(c) for c in features],
+        F.col(label).cast("int").alias("y"), train.alias("_train"), score.alias("_score"),
+    )
+    probs = [i / n_bins for i in range(1, n_bins)]
+    qs = base.filter("_train").agg(*[F.percentile_approx(c, probs, 10_000).alias(c) for c in features]).first()
+    cuts = [sorted(set(float(v) for v in (qs[c] or []))) for c in features]
+    binned = base.select(
+        "key", "y", "_train", "_score", *features,
+        *[_bin(F.col(c), cuts[j]).alias(f"_b{j}") for j, c in enumerate(features)],
+    )
+    n = binned.filter("_train").count()
+    data = binned.withColumn("_w", F.when(F.col("_train"), F.lit(1.0 / max(n, 1)))).withColumn("_m", F.lit(0.0))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    importance = np.zeros(len(features))
+    cells = F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"_b{j}").alias("b")) for j in range(len(features))])
+    for r in range(n_rounds):
+        stats = (
+            data.filter("_train")
+            .select("y", "_w", F.explode(cells).alias("c"))
+            .groupBy("c.j", "c.b", "y")
+            .agg(F.sum("_w").alias("w"))
+            .collect()
+        )
+        table = np.zeros((len(features), n_bins + 1, 2))
+        for s in stats:
+            table[s["j"], s["b"], s["y"]] += s["w"]
+        j, b, p_left, p_right = _best_stump(table)
+        if j < 0:
+            break
+        importance[j] += 1.0
+        go_left = F.col(f"_b{j}") <= F.lit(b)
+        lp1 = F.when(go_left, F.lit(math.log(max(p_left, eps)))).otherwise(F.lit(math.log(max(p_right, eps))))
+        lp0 = F.when(go_left, F.lit(math.log(max(1 - p_left, eps)))).otherwise(F.lit(math.log(max(1 - p_right, eps))))
+        coded = F.when(F.col("y") == 1, lp1 - lp0).otherwise(lp0 - lp1)
+        data = data.withColumn("_w", F.col("_w") * F.exp(F.lit(-rate * 0.5) * coded)).withColumn("_m", F.col("_m") + lp1 - lp0)
+        if (r + 1) % checkpoint_every == 0:
+            total = data.filter("_train").agg(F.sum("_w")).first()[0] or 1.0
+            data = data.withColumn("_w", F.col("_w") / F.lit(total)).checkpoint(eager=True)
+    return data.filter("_score").select("key", F.col("_m").alias("score")), importance
+
+
+def _bin(c, cuts):
+    expr = F.lit(len(cuts))
+    for i in range(len(cuts) - 1, -1, -1):
+        expr = F.when(c <= F.lit(cuts[i]), F.lit(i)).otherwise(expr)
+    return F.when(c.isNull(), F.lit(len(cuts))).otherwise(expr).cast("int")
+
+
+def _best_stump(table: np.ndarray):
+    """(feature, last left bin, p1 left, p1 right) of the split with the lowest weighted Gini."""
+    total = table.sum(axis=1)  # (features, 2)
+    cum = np.cumsum(table, axis=1)[:, :-1, :]
+    rest = total[:, None, :] - cum
+    wl, wr = cum.sum(axis=2), rest.sum(axis=2)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = np.where(wl > 0, (cum ** 2).sum(axis=2) / wl, 0) + np.where(wr > 0, (rest ** 2).sum(axis=2) / wr, 0)
+    score = np.where((wl > 0) & (wr > 0), score, -np.inf)
+    if not np.isfinite(score).any():
+        return -1, 0, 0.5, 0.5
+    j, b = np.unravel_index(np.argmax(score), score.shape)
+    return int(j), int(b), float(cum[j, b, 1] / wl[j, b]), float(rest[j, b, 1] / wr[j, b])
