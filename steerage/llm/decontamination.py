@@ -30,7 +30,7 @@ from steerage.llm.text import alphanumeric_words
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 class TestPhrases(NamedTuple):
