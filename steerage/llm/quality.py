@@ -28,10 +28,10 @@ from steerage.llm.text import alphanumeric_words
 MOST_LABELLED = 8_000
 BUCKETS = 1 << 15
 RANK = 8
-EPOCHS = 6
-BATCH = 200
+STEPS = 300
+BATCH = 50
 STEP = 0.1
-DECAY = 1e-5
+DECAY = 1e-4
 SEED = 7
 ACCEPTED_FROM = 0.7
 _FORM = 9
@@ -90,7 +90,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Factor
     if len(set(labels.tolist())) < 2:
         return FactorisationMachine(bias, weights, np.zeros_like(factors))
     seen_w, seen_v = np.full_like(weights, 1e-6), np.full_like(factors, 1e-6)
-    for _ in range(EPOCHS):
+    for _ in range(-(-STEPS * BATCH // len(rows))):
         order = random.permutation(len(rows))
         for chosen in np.split(order, range(BATCH, len(order), BATCH)):
             numbers = np.concatenate([rows[k][0] for k in chosen])
@@ -132,11 +132,14 @@ def fit_quality(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     )
     # At most MOST_LABELLED short rows.
     sample = df.join(F.broadcast(drawn), df[id] == drawn._id).select("_order", "_label", F.col(text).cast("binary").alias("_text"))
-    rows = sorted(sample.select("_order", "_label", _features("_text").alias("_features")).collect(), key=lambda r: r[:2])
-    return fit(
-        [(np.array(r._features.numbers, np.int64), np.array(r._features["values"])) for r in rows],
-        np.array([r._label for r in rows], float),
+    # As packed arrays, which take the driver a fraction of the space of Python numbers.
+    rows = (
+        sample.select("_order", "_label", _features("_text").alias("_features"))
+        .select("_order", "_label", "_features.numbers", "_features.values")
+        .toPandas()
+        .sort_values(["_order", "_label"], kind="stable")
     )
+    return fit([*zip(rows["numbers"], rows["values"])], rows["_label"].to_numpy(float))
 
 
 def score_quality(df: DataFrame, machine: FactorisationMachine, text: str = "text", into: str = "score") -> DataFrame:
