@@ -26,8 +26,11 @@ def title_word(name: Column) -> Column:
 
 
 def surname_key(name: Column) -> Column:
-    """Text before the first comma (the whole name without one), lower-cased, not trimmed."""
-    return F.lower(F.substring_index(name, ",", 1))
+    """Text before the first comma (the whole name without one), lower-cased, not trimmed.
+
+    Each character is lower-cased by itself: a sigma stays the same at the end of a word.
+    """
+    return F.lower(F.translate(F.substring_index(name, ",", 1), "Σ", "σ"))
 
 
 def name_length(name: Column) -> Column:

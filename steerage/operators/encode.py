@@ -19,14 +19,9 @@ from steerage.operators.ranking import with_group_rank
 
 
 def _long_values(df: DataFrame, columns: list, order_col: str) -> DataFrame:
-    parts = [
-        df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.col(order_col).alias("_order"))
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("value").isNotNull())
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    long = df.select(F.col(order_col).alias("_order"), F.explode(cells).alias("_cell"))
+    return long.select("_cell.*", "_order").filter(F.col("value").isNotNull())
 
 
 def first_appearance_vocabulary(df: DataFrame, columns: list, order_col: str) -> DataFrame:

@@ -46,14 +46,17 @@ def long_numeric(df: DataFrame, columns: list) -> DataFrame:
     return df.select(F.explode(cells).alias("c")).select("c.*").filter(present(F.col("value")))
 
 
-def numeric_moments(long_df: DataFrame) -> DataFrame:
-    return long_df.groupBy("column_name").agg(
+def numeric_moments(long_df: DataFrame, columns: list) -> DataFrame:
+    """Moments of each column; one without values has n = 0 and nothing else."""
+    moments = long_df.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    named = long_df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return named.join(moments, "column_name", "left").fillna({"n": 0})
 
 
 def numeric_summary(df: DataFrame, columns: list, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -63,7 +66,7 @@ def numeric_summary(df: DataFrame, columns: list, approx: bool = False, accuracy
     ``percentile_approx`` within a rank error of n/accuracy.
     """
     long_df = long_numeric(df, columns)
-    moments = numeric_moments(long_df)
+    moments = numeric_moments(long_df, columns)
     if approx:
         q = long_df.groupBy("column_name").agg(F.percentile_approx("value", SUMMARY_PROBS, accuracy).alias("q"))
         out = moments.join(q, "column_name", "left")

@@ -11,8 +11,10 @@ lost executor cannot renumber them.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steerage.session import checkpoint_root
@@ -24,21 +26,13 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-SMALL_RANK_ROWS = 100_000
-
-
 def with_global_rank(df: DataFrame, order_by: list, name: str = "rank") -> DataFrame:
     """Add a 0-based rank ``name`` in the order of ``order_by`` (columns or names).
 
-    Ties in ``order_by`` get distinct ranks in an arbitrary but materialized order. The
-    input is materialized once; when it has at most ``SMALL_RANK_ROWS`` rows (a
-    vocabulary, say) one window over it is cheaper than the distributed numbering.
+    Ties in ``order_by`` get distinct ranks in an arbitrary but materialized order.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= SMALL_RANK_ROWS:
-        # At most SMALL_RANK_ROWS rows: a single-partition window of a checked size.
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
     checkpoint_root(df.sparkSession)
     numbered = (
         df.repartitionByRange(_partitions(df), *order)
@@ -49,18 +43,12 @@ def with_global_rank(df: DataFrame, order_by: list, name: str = "rank") -> DataF
     )
     # The checkpoint now holds the rows; the cached input is no longer needed.
     df.unpersist()
-    sizes = numbered.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
-    before = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition: the size of this table is bounded by the partition count.
-    offsets = sizes.select(
-        "_rk_part", F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_off")
-    )
+    # One number per range partition: the count of rows in the partitions before it.
+    sizes = dict(numbered.groupBy("_rk_part").count().collect())
+    before = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0)))]
     local = F.col("_rk_pos").bitwiseAND(F.lit(_POS_MASK))
-    return (
-        numbered.join(F.broadcast(offsets), "_rk_part")
-        .withColumn(name, (F.col("_rk_off") + local).cast("long"))
-        .drop("_rk_part", "_rk_pos", "_rk_off")
-    )
+    rank = F.get(F.array(*map(F.lit, before)), F.col("_rk_part")).cast("long") + local
+    return numbered.withColumn(name, rank).drop("_rk_part", "_rk_pos")
 
 
 def with_group_rank(df: DataFrame, group_by: list, order_by: list, name: str = "rank") -> DataFrame:

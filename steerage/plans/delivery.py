@@ -121,9 +121,8 @@ def delivery_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("_d").orderBy("_t", "_is_file").rowsBetween(Window.unboundedPreceding, 0)
     counted = events.withColumn("_before", F.sum("_is_file").over(w)).filter(F.col("_is_file") == 0)
     overtaken = counted.groupBy(F.col("_probe").alias("file_name")).agg(F.sum("_before").cast("long").alias("overtaken_by"))
-    days = F.floor(
-        (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("batch_date").cast("timestamp"))) / F.lit(86_400_000_000)
-    ).cast("int")
+    # From midnight UTC, whatever the session's time zone.
+    days = (F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)) - F.unix_date("batch_date")).cast("int")
     return late.join(overtaken, "file_name").select(
         "file_name", "batch_date", "received_at", days.alias("days_late"), "overtaken_by", "data_lines"
     )

@@ -285,7 +285,7 @@ def manifest_profile_job(spark: SparkSession, data_dir: str, output_dir: str | N
     out = output_dir or scratch_path(spark, "manifest_profile")
     distinct = load_labelled_distinct(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     side = {
-        "column_profile": prof.column_profile(read_labelled(spark, data_dir), "manifest_train"),
+        "column_profile": prof.column_profile(distinct, "manifest_train"),
         "category_value_counts": prof.value_counts(distinct, CATEGORY_COLUMNS),
         "sex_survival_counts": distinct.filter(F.col("Sex").isNotNull()).groupBy("Sex", "Survived").agg(
             F.count(F.lit(1)).alias("n")

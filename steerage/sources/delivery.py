@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from steerage.sources.manifest import MANIFEST_FIELDS
 
-QUOTED = r'"(?:[^"]|"")*"'
-UNQUOTED = r'[^,"][^,]*'
+# Possessive repeats keep no way back, so the length of a field does not matter.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+UNQUOTED = r'[^,"][^,]*+'
 FIELD = f"({QUOTED}|{UNQUOTED}|)"
-LINE_PATTERN = f"^(?:,{FIELD})+$"
+LINE_PATTERN = f"^(?:,(?:{QUOTED}|{UNQUOTED}|))++$"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^(?i)nan$"

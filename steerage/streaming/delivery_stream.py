@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from steerage.sources import delivery as dl
 from steerage.streaming import versioned
@@ -55,6 +56,15 @@ def merge_batch(state_dir: str, compact_every: int = 50):
     return run
 
 
+def finish(query: StreamingQuery, timeout_s: int | None) -> None:
+    """Wait until the query has processed what has landed; stop it and fail if that takes too long."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} s; the next run resumes it")
+
+
 def run_delivery_stream(
     spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1, timeout_s: int | None = None,
     compact_every: int = 50,
@@ -67,9 +77,7 @@ def run_delivery_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s)
 
 
 def current_manifest(spark: SparkSession, state_dir: str) -> DataFrame:

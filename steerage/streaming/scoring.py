@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from steerage.sources import delivery as dl
 from steerage.streaming import versioned
-from steerage.streaming.delivery_stream import line_stream
+from steerage.streaming.delivery_stream import finish, line_stream
 
 # Default coefficients of the streaming rule: intercept, female, class, age, fare.
 DEFAULT_STREAM_COEFFICIENTS = {"b": 1.2, "wf": 2.6, "wc": -0.95, "wa": -0.035, "wfare": 0.002}
@@ -70,9 +70,7 @@ def run_scoring_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s)
 
 
 def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:

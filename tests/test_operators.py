@@ -153,11 +153,8 @@ def test_stack_is_invariant_to_partitioning(spark, data_dir):
     assert b.exceptAll(c).count() == 0 and c.exceptAll(b).count() == 0
 
 
-def test_large_rank_uses_the_distributed_numbering(spark, monkeypatch):
-    from steerage.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_RANK_ROWS", 10)
+def test_rank_numbers_all_rows_in_order(spark):
     df = spark.range(3000).select((F.col("id") * 31 % 2999).alias("v"), F.col("id")).repartition(4)
-    got = sorted((r["r"], r["v"], r["id"]) for r in ranking.with_global_rank(df, ["v", "id"], "r").collect())
+    got = sorted((r["r"], r["v"], r["id"]) for r in with_global_rank(df, ["v", "id"], "r").collect())
     assert [g[0] for g in got] == list(range(3000))
     assert [(g[1], g[2]) for g in got] == sorted((g[1], g[2]) for g in got)
