@@ -58,8 +58,9 @@ def learn_dictionaries(df: DataFrame, id: str = "doc_id", text: str = "text", la
         .filter(F.col("_place") <= DOCUMENTS_PER_LANGUAGE)
     )
     share = DICTIONARY_BYTES // DOCUMENTS_PER_LANGUAGE
+    # A few ids for each language, whose dictionaries every task holds anyway.
     rows = (
-        labelled.join(drawn, [labelled[id] == drawn._id, labelled[language] == drawn._language])
+        labelled.join(F.broadcast(drawn), [labelled[id] == drawn._id, labelled[language] == drawn._language])
         .select("_language", "_order", F.substring(text, 1, share).alias("_sample"))
         .collect()
     )
