@@ -97,23 +97,18 @@ def observed_values(df: DataFrame, column: str, max_values: int = 10_000) -> lis
     return sorted(r["v"] for r in rows)
 
 
-def one_hot_long(df: DataFrame, key: str, columns: dict, max_values: int = 10_000) -> DataFrame:
+def one_hot_long(df: DataFrame, key: str, columns: dict) -> DataFrame:
     """Long-form indicators: one row per (key, prefix_value) for every observed value.
 
     ``columns`` maps a source column to its prefix. A NULL source value gives 0 for all
-    indicators of that column. The checked vocabulary is expanded per row by a generator,
-    so no join is needed and every partition works on its own rows.
+    indicators of that column. The observed values are a table of their own, joined on the
+    prefix; AQE broadcasts it by its measured size, and else splits the rows of a prefix.
     """
-    cells = []
-    for source, prefix in columns.items():
-        own = F.col(source).cast("string")
-        for value in observed_values(df, source, max_values):
-            cells.append(
-                F.struct(
-                    F.lit(f"{prefix}_{value}").alias("feature"),
-                    F.coalesce((own == F.lit(value)).cast("int"), F.lit(0)).alias("value"),
-                )
-            )
-    if not cells:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, feature string, value int")
-    return df.select(F.col(key), F.explode(F.array(*cells)).alias("_cell")).select(key, "_cell.*")
+    cells = [F.struct(F.lit(p).alias("_prefix"), F.col(c).cast("string").alias("_own")) for c, p in columns.items()]
+    own = df.select(key, F.explode(F.array(*cells)).alias("_cell")).select(key, "_cell.*")
+    observed = own.filter("_own is not null").select(F.col("_prefix").alias("_of"), F.col("_own").alias("_value")).distinct()
+    return own.join(observed, F.col("_prefix") == F.col("_of")).select(
+        key,
+        F.concat("_prefix", F.lit("_"), "_value").alias("feature"),
+        F.coalesce((F.col("_own") == F.col("_value")).cast("int"), F.lit(0)).alias("value"),
+    )

@@ -16,39 +16,30 @@ from pyspark.sql import functions as F
 
 from steerage.functions.missing import present
 
+#: The fraction needs about as many terms as the square root of the row count.
+MOST_TERMS = 1 << 22
 
-def _log_beta_cf(a: float, b: float, x: float, max_iter: int = 2_000_000, eps: float = 1e-15) -> float:
-    """log of the continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = math.log(abs(d))
-    sign = 1.0 if d > 0 else -1.0
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        step = d * c
-        h += math.log(abs(step))
-        sign *= 1.0 if step > 0 else -1.0
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        step = d * c
-        h += math.log(abs(step))
-        sign *= 1.0 if step > 0 else -1.0
-        if abs(step - 1.0) < eps:
-            break
-    return h
+
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1 + t1/(1 + t2/(1 + ...)) by which the incomplete beta function is divided.
+
+    It is evaluated from its last term backwards, with twice the terms until it no longer changes.
+    """
+
+    def term(k: int) -> float:
+        m = k // 2
+        if k % 2:
+            return -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        return m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+
+    terms, before = 32, math.inf
+    while True:
+        value = 1.0
+        for k in range(terms, 0, -1):
+            value = 1.0 + term(k) / value
+        if abs(value - before) <= 1e-13 * abs(value) or terms >= MOST_TERMS:
+            return value
+        terms, before = 2 * terms, value
 
 
 def log_betainc_reg(a: float, b: float, x: float) -> float:
@@ -57,11 +48,12 @@ def log_betainc_reg(a: float, b: float, x: float) -> float:
         return -math.inf
     if x >= 1:
         return 0.0
-    log_front = a * math.log(x) + b * math.log1p(-x) - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return log_front + _log_beta_cf(a, b, x) - math.log(a)
-    other = math.exp(b * math.log1p(-x) + a * math.log(x) - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)) + _log_beta_cf(b, a, 1.0 - x) - math.log(b))
-    return math.log1p(-other) if other < 1 else -math.inf
+    front = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    # The fraction converges fast on this side of the mean; the other side is the complement.
+    if x < (a + 1) / (a + b + 2):
+        return front - math.log(a * _beta_fraction(a, b, x))
+    rest = math.exp(front) / (b * _beta_fraction(b, a, 1 - x))
+    return math.log1p(-rest) if rest < 1 else -math.inf
 
 
 def f_upper_tail_log10(f: float, d1: float, d2: float) -> float:

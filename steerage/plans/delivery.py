@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steerage.session import scratch_path
+from steerage.operators.quantiles import running_counts
+from steerage.session import materialized, scratch_path
 from steerage.sources import delivery as dl
 from steerage.sources.manifest import read_lines
 
-# Batch dates are calendar days; the list of them is part of the late-file plan.
-MAX_BATCH_DATES = 100_000
+#: Day numbers from the year 0 to 9999 are positive and fit these bits.
+DAYS_BEFORE_1970 = 719_528
+DAY_BITS = 22
 
 UPSERT_COLUMNS = [
     "PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare",
@@ -87,43 +89,39 @@ def file_summary(lines: DataFrame) -> DataFrame:
     ).withColumn("batch_date", F.to_date(F.nullif(date_text, F.lit("")))).filter(F.col("batch_date").isNotNull())
 
 
-def delivery_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files received after some file with a later batch date, how late, and by how many.
+def overtaking_counts(files: DataFrame) -> DataFrame:
+    """(file_name, overtaken_by): how many files of later batch dates arrived strictly earlier.
 
-    A file is late when the earliest arrival among files of later batch dates precedes
-    its own; the suffix minimum over batch dates runs on one row per date. For the late
-    files only, each later date (from the size-checked calendar of batch dates) gets a
-    probe at the file's arrival time, and a running count over that date's arrivals
-    (partitioned by date) counts the files that overtook it. No pairs of files are formed.
+    Of two dates as binary day numbers, the later one has a 1 where they first differ. So
+    every file stands once for each bit: with a 1 it is counted in the block of days that
+    share its leading bits, with a 0 it asks how many files of that block came before it.
+    Running counts over each block's arrivals answer that without pairs of files.
     """
-    files = file_summary(read_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    per_date = files.groupBy("batch_date").agg(F.min("received_at").alias("_first"))
-    later = Window.orderBy(F.col("batch_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per batch date: the window spans the calendar, not the rows.
-    per_date = per_date.withColumn("_first_later", F.min("_first").over(later))
-    late = files.join(per_date.select("batch_date", "_first_later"), "batch_date").filter(
-        F.col("received_at") > F.col("_first_later")
-    )
-    dates = [r["batch_date"] for r in per_date.select("batch_date").limit(MAX_BATCH_DATES + 1).collect()]
-    if len(dates) > MAX_BATCH_DATES:
-        raise ValueError(f"more than {MAX_BATCH_DATES} batch dates")
-    calendar = F.array(*[F.lit(d) for d in sorted(dates)])
-    probes = late.select(
+    day = F.unix_date("batch_date") + F.lit(DAYS_BEFORE_1970)
+    bits = files.select(
+        "file_name", "received_at", day.cast("long").alias("_day"), F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS - 1))).alias("_bit")
+    ).withColumn("_lead", F.expr("shiftright(_day, _bit)"))
+    placed = bits.select(
         "file_name",
-        F.col("received_at").alias("_t"),
-        F.explode(F.filter(calendar, lambda d: d > F.col("batch_date"))).alias("_d"),
+        "received_at",
+        (F.col("_bit").cast("long") * (1 << DAY_BITS) + F.col("_lead").bitwiseOR(F.lit(1))).alias("_block"),
+        (F.col("_lead") % 2).alias("_counts"),
+    )
+    arrivals = placed.groupBy("_block", "received_at").agg(F.sum("_counts").alias("_n"))
+    return (
+        placed.filter("_counts = 0")
+        .join(running_counts(arrivals, "_block", "received_at"), ["_block", "received_at"])
+        .groupBy("file_name")
+        .agg(F.sum("_before").alias("overtaken_by"))
     )
-    events = files.select(
-        F.col("batch_date").alias("_d"), F.col("received_at").alias("_t"), F.lit(1).alias("_is_file"),
-        F.lit(None).cast("string").alias("_probe"),
-    ).unionByName(probes.select("_d", "_t", F.lit(0).alias("_is_file"), F.col("file_name").alias("_probe")))
-    # Within a date, probes sort before files at the same instant, so only strictly earlier arrivals count.
-    w = Window.partitionBy("_d").orderBy("_t", "_is_file").rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.withColumn("_before", F.sum("_is_file").over(w)).filter(F.col("_is_file") == 0)
-    overtaken = counted.groupBy(F.col("_probe").alias("file_name")).agg(F.sum("_before").cast("long").alias("overtaken_by"))
+
+
+def delivery_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files received after some file with a later batch date, how late, and by how many."""
+    files = materialized(file_summary(read_lines(spark, data_dir)))
     # From midnight UTC, whatever the session's time zone.
     days = (F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)) - F.unix_date("batch_date")).cast("int")
-    return late.join(overtaken, "file_name").select(
+    return files.join(overtaking_counts(files).filter("overtaken_by > 0"), "file_name").select(
         "file_name", "batch_date", "received_at", days.alias("days_late"), "overtaken_by", "data_lines"
     )
 

@@ -16,13 +16,13 @@ MODEL_COLUMNS = "Survived|Age_.*|SibSp|Parch|Fare_.*|Cabin_.*|Embarked_.*|Sex_.*
 INDICATORS = {"Embarked": ("C", "Q", "S"), "Pclass": ("1", "2", "3"), "Sex": ("female", "male")}
 
 
-def with_class_mean_age(df: DataFrame) -> DataFrame:
-    """Fill a missing Age with the mean known age of the passenger's class, or of everyone."""
-    age = clean_double(F.col("Age"))
-    overall = df.agg(F.avg(age)).first()[0]
-    means = df.groupBy(F.col("Pclass").alias("_class")).agg(F.avg(age).alias("_mean"))
-    filled = F.coalesce(age, "_mean", F.lit(overall).cast("double"))
-    return df.join(means, F.col("Pclass") == F.col("_class"), "left").withColumn("Age", filled).drop("_class", "_mean")
+def with_class_means(df: DataFrame, columns: list) -> DataFrame:
+    """Fill missing values of ``columns`` with the mean known value of the passenger's class, or of everyone."""
+    known = {c: clean_double(F.col(c)) for c in columns}
+    overall = df.agg(*[F.avg(known[c]).alias(c) for c in columns]).first()
+    means = df.groupBy(F.col("Pclass").alias("_class")).agg(*[F.avg(known[c]).alias(f"_mean_{c}") for c in columns])
+    filled = {c: F.coalesce(known[c], f"_mean_{c}", F.lit(overall[c]).cast("double")) for c in columns}
+    return df.join(means, F.col("Pclass") == F.col("_class"), "left").withColumns(filled).drop(*means.columns)
 
 
 def encode_passengers(df: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def encode_passengers(df: DataFrame) -> DataFrame:
     for source, values in INDICATORS.items():
         for value in values:
             columns[f"{source}_{value}"] = F.coalesce((F.col(source).cast("string") == value).cast("int"), F.lit(0))
-    encoded = with_class_mean_age(df).withColumns(columns)
+    encoded = with_class_means(df, ["Age"]).withColumns(columns)
     stats = fit_standard_scaler(encoded, ["Age", "Fare"])
     scaled = standard_scale(encoded, stats, {"Age": "Age_scaled", "Fare": "Fare_scaled"})
     kept = [c for c in ("PassengerId", "Survived", "Age", "SibSp", "Parch", "Fare", *list(columns)[1:]) if c in df.columns or c in columns]

@@ -24,6 +24,7 @@ from steerage.plans.features import (
     with_fare_per_head,
 )
 from steerage.plans.expected_sql import ROW_FEATURES_CTE, STACK_CTE
+from steerage.session import materialized
 from steerage.sources.manifest import MANIFEST_COLUMNS, load_stack
 
 
@@ -155,7 +156,7 @@ FROM band"""
 
 def fare_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-frequency bins of the per-head fare with exact interpolated edges."""
-    df = with_fare_per_head(load_stack(spark, data_dir)).select("PassengerId", "fare_per_head").cache()
+    df = materialized(with_fare_per_head(load_stack(spark, data_dir)).select("PassengerId", "fare_per_head"))
     edges = fare_bin_edges(df)
     binned = with_codes(with_fare_bins(df, edges), first={"fare_bin": "fare_bin_id"})
     return binned.select("PassengerId", "fare_bin", "fare_bin_id", "edges")
@@ -180,16 +181,15 @@ FROM b LEFT JOIN v USING (fare_bin)"""
 
 def fare_quantile_bins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five per-head fare bins with approximate inner edges, for very large inputs."""
-    df = with_fare_per_head(load_stack(spark, data_dir)).select("PassengerId", "fare_per_head").cache()
+    df = materialized(with_fare_per_head(load_stack(spark, data_dir)).select("PassengerId", "fare_per_head"))
     edges = fare_bin_edges(df, approx=True)
     return with_fare_bins(df, edges).select("PassengerId", "fare_bin", "edges")
 
 
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, per-head fare and name length standardized with population statistics."""
-    df = with_fare_per_head(stacked_rows(spark, data_dir)).select(
-        "PassengerId", clean_double(F.col("Age")).alias("Age"), "fare_per_head", "name_length"
-    ).cache()
+    rows = with_fare_per_head(stacked_rows(spark, data_dir))
+    df = materialized(rows.select("PassengerId", clean_double(F.col("Age")).alias("Age"), "fare_per_head", "name_length"))
     stats = fit_standard_scaler(df, ["Age", "fare_per_head", "name_length"])
     scaled = standard_scale(
         df, stats, {"Age": "age_scaled", "fare_per_head": "fare_scaled", "name_length": "name_length_scaled"}
@@ -276,9 +276,8 @@ LEFT JOIN vt ON g.title_group = vt.title_group LEFT JOIN vd ON g.deck = vd.deck"
 def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form 0/1 indicators of port, sex, title group, fare band and family category."""
     rows = stacked_rows(spark, data_dir)
-    df = with_embarked_filled(with_fare_band(with_fare_per_head(rows))).select(
-        "PassengerId", "embarked_filled", "Sex", "title_group", "fare_band", "family_category"
-    ).cache()
+    banded = with_embarked_filled(with_fare_band(with_fare_per_head(rows)))
+    df = materialized(banded.select("PassengerId", "embarked_filled", "Sex", "title_group", "fare_band", "family_category"))
     return one_hot_long(
         df,
         "PassengerId",

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from steerage.functions.names import surname_key
+from steerage.functions.spelling import composed, trimmed
 from steerage.functions.ticket import ticket_prefix
 from steerage.sources.manifest import load_labelled_distinct, load_stack
 
@@ -38,12 +35,6 @@ def ticket_prefix_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@F.arrow_udf(T.StringType())
-def composed(names: pa.Array) -> pa.Array:
-    """Unicode composed form without white space at the ends, which Spark has no function for."""
-    return pa.array([name and unicodedata.normalize("NFC", name).strip() for name in names.to_pylist()], pa.string())
-
-
 def surname_normalized_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members, spellings and parties of each surname, and the parties that spellings split."""
     counts = (
@@ -51,7 +42,7 @@ def surname_normalized_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(surname_key(F.col("Name")).alias("_spelling"), "Ticket")
         .agg(F.count(F.lit(1)).alias("_members"))
     )
-    names = counts.select("_spelling").distinct().withColumn("surname", composed("_spelling"))
+    names = counts.select("_spelling").distinct().withColumn("surname", trimmed(composed("_spelling")))
     parties = (
         counts.join(names, "_spelling")
         .groupBy("surname", "Ticket")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from steerage.functions.names import surname_key
 from steerage.operators.profile import numeric_summary
-from steerage.operators.quantiles import _running_counts, exact_quantiles
+from steerage.operators.quantiles import running_counts, exact_quantiles
 from steerage.plans import csv_files, delivery, model_features, spellings
 from steerage.sources import delivery as dl
 from steerage.sources.manifest import read_labelled
@@ -52,7 +52,7 @@ def test_quantiles_of_a_value_that_most_rows_share(spark):
     frame = spark.range(10_000).select(F.lit("g").alias("g"), F.greatest(F.col("id") - 9_000, F.lit(0)).cast("double").alias("v"))
     assert exact_quantiles(frame, "g", "v", [0.0, 0.5, 0.95, 1.0]) == {"g": [0.0, 0.0, pytest.approx(499.05), 999.0]}
     counted = frame.groupBy("g", "v").agg(F.count("*").alias("_n"))
-    sizes = _running_counts(counted, "g", "v").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    sizes = running_counts(counted, "g", "v").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert sizes <= 1_000  # distinct values, not the 9,001 equal rows
     assert exact_quantiles(frame.filter("false"), "g", "v", [0.5]) == {}
 
