@@ -8,9 +8,10 @@ stretch between such words that is shorter than the shortest phrase cannot hold
 the index leaves both out.
 
 The benchmark is the query set. It is sent to the tasks in blocks of about ``BLOCK_WORDS``
-words, with one pass over the documents for each block. Items without an id or words take
-no part; repeated items count once. Null texts have no words and stay null. The result
-columns replace those of the same names.
+words, with one pass over the documents for each block. Passages of an item without an id
+are found like others, but name no item. Items without words take no part; repeated items
+count once. Null texts have no words and stay null. The result columns replace those of the
+same names.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ class TestPhrases(NamedTuple):
     items: dict[int, list[list[str]]]
 
 
-def test_phrases(items: list[tuple[str, bytes]]) -> TestPhrases:
+def test_phrases(items: list[tuple[str | None, bytes]]) -> TestPhrases:
     vocabulary: dict[bytes, int] = {}
     found: dict[tuple[int, ...], set[str]] = {}
     for item, text in items:
         words = [vocabulary.setdefault(word, len(vocabulary) + 2) for word in alphanumeric_words(text)]
         for at in range(max(min(1, len(words)), len(words) - WINDOW + 1)):
-            found.setdefault(tuple(words[at : at + WINDOW]), set()).add(item)
+            found.setdefault(tuple(words[at : at + WINDOW]), set()).update([] if item is None else [item])
     lengths = sorted({len(phrase) for phrase in found})
     grouped = {n: [phrase for phrase in found if len(phrase) == n] for n in lengths}
     return TestPhrases(
@@ -59,7 +60,7 @@ def test_phrases(items: list[tuple[str, bytes]]) -> TestPhrases:
 
 def phrase_blocks(benchmark: DataFrame, id: str = "item_id", text: str = "text") -> Iterator[TestPhrases]:
     """The benchmark's phrases in blocks of bounded size; the driver holds one block at a time."""
-    rows = benchmark.filter(F.col(id).isNotNull() & F.col(text).isNotNull())
+    rows = benchmark.filter(F.col(text).isNotNull())
     block, size = [], 0
     for item, words in rows.select(F.col(id).cast("string"), F.col(text)).toLocalIterator():
         block.append((item, words.encode()))

@@ -5,8 +5,9 @@ every dictionary, and the smallest result names its language. When the second sm
 nearly as small, the answer is marked as not accepted. Long texts are compressed in
 blocks, so that a text's own beginning does not replace the dictionary.
 
-The dictionaries are learned from at most ``DOCUMENTS_PER_LANGUAGE`` documents each; every text
-is then identified over its whole length. Null texts and texts without a letter are ``und``
+The dictionaries are learned from at most ``DOCUMENTS_PER_LANGUAGE`` documents each, which share
+``DICTIONARY_BYTES`` evenly, so that one very long document does not fill a dictionary alone;
+every text is then identified over its whole length. Null texts and texts without a letter are ``und``
 (undetermined) with score 0, as is every text if no language was learned. Ties, which only
 very short texts have, go to the language with the most labelled documents. The result
 column replaces one of the same name.

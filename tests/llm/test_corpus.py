@@ -85,7 +85,7 @@ def test_index_finds_every_occurrence():
 
 
 #: Made-up benchmark items and texts that quote them.
-ITEMS = [(1, "a b c d e f g h i j k l"), (2, "Short item"), (3, None), (4, "..."), (10, "c d e f g h i j k l"), (None, "x")]
+ITEMS = [(1, "a b c d e f g h i j k l"), (2, "Short item"), (3, None), (4, "..."), (10, "c d e f g h i j k l"), (None, "nameless passage")]
 LEAKS = {
     1: ("x A b, c d e f g h i j y", 10, "1"),
     2: ("a b c d e f g h i", 0, ""),
@@ -95,6 +95,7 @@ LEAKS = {
     6: ("short item short item", 4, "2"),
     7: ("short", 0, ""),
     8: ("item", 0, ""),
+    9: ("a nameless passage", 2, ""),
 }
 
 
