@@ -2,10 +2,15 @@
 
 Strong findings stand alone: an assigned secret (``assign``), a cloud access key id
 (``access``) and a long hexadecimal token (``hex``). Weak candidates are common in clean
-text: a user or client id (``identifier``), a short or unlabelled password (``secret``)
-and a connection address (``endpoint``). They are joined by position: a candidate is
-reported only when complementary parts lie within ``SCOPE`` characters of it. A secret
-needs an identifier or an endpoint, and those need a secret.
+text: a user or client id (``identifier``), a labelled password or key of any form
+(``secret``), a connection address (``endpoint``), the user and password inside an address
+(``login``) and a long token of mixed characters without a label (``mixed``). They are
+joined by position: a candidate is reported only when complementary parts lie within
+``SCOPE`` characters of it. A secret, login or mixed token needs an identifier, an access
+key id or an endpoint, and those need one of the former. A login's own address completes it.
+
+Labels may be parts of longer names, as in ``DB_PASSWORD``, ``clientSecret`` and
+``aws_secret_access_key``. A mixed token inside an address is taken as part of the address.
 
 Null texts count as empty and have no findings; a text may have any length, and equal
 rows get equal results. The result column replaces one of the same name.
@@ -14,7 +19,7 @@ rows get equal results. The result column replaces one of the same name.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
@@ -23,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRONG_KINDS = ("assign", "access", "hex")
-WEAK_KINDS = ("identifier", "secret", "endpoint")
+WEAK_KINDS = ("identifier", "secret", "endpoint", "login", "mixed")
+_SECRET_KINDS = ("secret", "login", "mixed")
 SCOPE = 200
 
 _ASSIGN = re.compile(
@@ -35,21 +41,29 @@ _STRONG = {
     "access": re.compile(r"AKIA[A-Z0-9]{14,}"),
     "hex": re.compile(r"[0-9a-f]{16,}"),
 }
+# A label begins a word, or a part of one after an underscore or at a capital letter.
+_PART = r"(?:(?<![^\W_])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"
+_GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
 _WEAK = {
     "identifier": re.compile(
-        r"""\b(?:user(?:_?name|_?id)?|login|client_?id|account_?id|key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+        _PART + r"(?:user(?:_?name|_?id)?|login|client_?id|account_?id|key_?id)" + _GIVEN + r"[\w.@+-]{3,}",
         re.ASCII | re.IGNORECASE,
     ),
     "secret": re.compile(
-        r"""\b(?:pass(?:wd|word|phrase)?|pwd|secret|token|(?:api|private)_?key)["']?\x20*[:=]\x20*["']?[^\s"',;]{6,}""",
+        _PART + r"(?:pass(?:wd|word|phrase)?|pwd|secret|token|(?:api|private|access|account|auth)[_-]?key)"
+        r"(?:[_-]?(?:access|api|key|base|secret|token|value|[0-9]{1,3})){0,3}" + _GIVEN + r"""[^\s"',;]{6,}""",
         re.ASCII | re.IGNORECASE,
     ),
     "endpoint": re.compile(
-        r"""\b(?:(?:https?|ftp|ssh|amqp|redis|mongodb|mysql|postgres(?:ql)?)://[^\s"'<>]+"""
-        r"""|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.-]+\.[\w.-]+)""",
+        r"""\b(?:(?:https?|ftps?|sftp|ssh|amqps?|rediss?|mongodb|mysql|mariadb|postgres(?:ql)?)(?:\+\w{1,20})?://[^\s"'<>]+"""
+        r"""|[a-z][a-z0-9+.-]{1,20}://[^\s"'<>/?\#:@]*:[^\s"'<>/?\#]+@[^\s"'<>]+)"""
+        "|" + _PART + r"(?:host|server|endpoint)" + _GIVEN + r"(?:[\w.-]+\.[\w.-]+|localhost\b)",
         re.ASCII | re.IGNORECASE,
     ),
+    "login": re.compile(r"""(?<=://)[^\s"'<>/?\#:@]*:[^\s"'<>/?\#]+(?=@)"""),
 }
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _SPANS = T.ArrayType(
     T.StructType([T.StructField("kind", T.StringType()), *[T.StructField(n, T.IntegerType()) for n in ("start", "end")]])
 )
@@ -68,6 +82,20 @@ class _Parts:
         before = bisect_left(self.starts, end + SCOPE)
         return before > 0 and self.furthest[before - 1] > start - SCOPE
 
+    def overlap(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.furthest[before - 1] > start
+
+    def cover(self, start: int, end: int) -> bool:
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.furthest[before - 1] >= end
+
+
+def _mixed(token: str) -> bool:
+    """Whether small and capital letters and digits alternate as in random tokens, not as in names and paths."""
+    kinds = all(any(map(is_kind, token)) for is_kind in (str.islower, str.isupper, str.isdigit))
+    return kinds and 4 * len(_RUN.findall(token)) > len(token)
+
 
 def credential_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding, in characters, by start and then kind."""
@@ -76,33 +104,27 @@ def credential_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = []
     for kind, pattern in _STRONG.items():
         found += [(kind, *m.span()) for m in pattern.finditer(text)]
-    # All other patterns need a colon or an equals sign, which most texts lack.
-    weak = {}
+    # The labelled patterns and addresses need a colon or an equals sign, which most texts lack.
+    weak = {kind: [] for kind in WEAK_KINDS}
     if ":" in text or "=" in text:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
-        weak = {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern in _WEAK.items()}
-    if any(weak.values()):
+        weak |= {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern in _WEAK.items()}
+    names = _Parts(weak["identifier"] + weak["endpoint"] + [span for kind, *span in found if kind == "access"])
+    if names.starts:
+        known = _Parts(weak["secret"] + weak["endpoint"])
+        weak["mixed"] = [m.span() for m in _TOKEN.finditer(text) if not known.overlap(*m.span()) and _mixed(m[0])]
         strong = _Parts([span for _, *span in found])
-        secrets = _Parts(weak["secret"] + [span for kind, *span in found if kind != "access"])
-        names = _Parts(
-            weak["identifier"] + weak["endpoint"] + [span for kind, *span in found if kind == "access"]
+        secrets = _Parts(
+            [span for kind in _SECRET_KINDS for span in weak[kind]] + [span for kind, *span in found if kind != "access"]
         )
         for kind, spans in weak.items():
-            partners = names if kind == "secret" else secrets
-            found += [
-                (kind, *span)
-                for span in spans
-                if partners.near(*span) and not _overlaps(strong, *span)
-            ]
+            # A secret of which a strong finding covers only a part is reported whole.
+            partners, told = (names, strong.cover) if kind in _SECRET_KINDS else (secrets, strong.overlap)
+            found += [(kind, *span) for span in spans if partners.near(*span) and not told(*span)]
     order = {kind: k for k, kind in enumerate(STRONG_KINDS + WEAK_KINDS)}
     return sorted(found, key=lambda x: (x[1], order[x[0]]))
 
 
-def _overlaps(parts: _Parts, start: int, end: int) -> bool:
-    before = bisect_left(parts.starts, end)
-    return before > 0 and parts.furthest[before - 1] > start
-
-
 @F.arrow_udf(_SPANS)
 def _find(texts: pa.Array) -> pa.Array:
     rows = [
