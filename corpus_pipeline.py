@@ -1,8 +1,8 @@
 """Turn raw documents into a training mix, one stage after another.
 
 Each stage takes the documents that the one before it wrote and returns those that it
-keeps, with the same columns; the last stage returns the mix. Rows that share an id, or
-lack one, stay or go together.
+keeps, with the same columns; the last stage returns the mix. Of near duplicates exactly
+one row stays, also when rows share an id or lack one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from steerage.llm.decontamination import remove_test_passages
 from steerage.llm.mixing import mix_sources, with_size
 from steerage.llm.quality import ACCEPTED_FROM, fit_quality, score_quality
 from steerage.llm.simhash import near_duplicate_components
-from steerage.session import scratch_path
+from steerage.session import materialized, scratch_path
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -29,10 +29,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    components = near_duplicate_components(docs)
-    kept = components.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept._kept), "left_semi")
+    """Keep one row of each near-duplicate component: one with the smallest id, if any row has an id."""
+    # The row numbers must be the same in both uses, so they are stored with the rows.
+    numbered = materialized(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    components = near_duplicate_components(numbered.select(key.alias("_key"), "text"), id="_key")
+    kept = components.filter(F.col("_key") == F.col("component_id")).select("_key._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -162,6 +162,16 @@ def test_pipeline_keeps_columns_and_takes_effect(spark, small_dir):
     assert mixed.filter(F.col("text").rlike('token = "[0-9a-f]{16}')).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, small_dir):
+    rows = [(7, "a b c d"), (7, "a b c d"), (7, "A b c d"), (None, "a b c d"), (9, "a b c d")]
+    rows += [(None, "quite another text")] * 3 + [(7, "one more text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [
+        (0, "quite another text"), (7, "a b c d"), (7, "one more text of its own")
+    ]
+
+
 def test_pipeline_stages_on_odd_and_empty_rows(spark, small_dir):
     kind = "doc_id long, text string, lang string, source string, n_chars long"
     rows = [(1, None, None, None, None), (1, None, None, None, None), (None, "a b", "en", "s", 3), (2, "", "en", None, 0)]
