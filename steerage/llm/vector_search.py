@@ -8,7 +8,8 @@ of that bound until no bound reaches the k-th best score.
 Components are scaled by ``SCALE`` and rounded down, so scores are exact whole numbers, and ties go
 to the smaller id. Vectors that are null, or hold a null or non-finite component, take no
 part. A shorter vector counts as filled up with zeros; scores beyond 64 bits are held at
-the limit. Rows that repeat an id are vectors of their own.
+the limit. Rows that repeat an id are vectors of their own, and each such query row gets
+its own neighbours.
 
 Queries are sent to the tasks in blocks of ``QUERY_BLOCK``, with one pass over all vectors each.
 """
@@ -88,10 +89,12 @@ def nearest(
     return best
 
 
-def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    rows = queries.toLocalIterator()
+def _blocks(queries: DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The number of each block's first query row, and the rows' ids, vectors and pivot distances."""
+    rows, first = queries.toLocalIterator(), 0
     while block := list(islice(rows, QUERY_BLOCK)):
-        yield np.array([r.vec_id for r in block]), _matrix([r.vector for r in block]), _matrix([r.distances for r in block])
+        yield first, np.array([r.vec_id for r in block]), _matrix([r.vector for r in block]), _matrix([r.distances for r in block])
+        first += len(block)
 
 
 def search_vectors(queries: DataFrame, vectors: DataFrame, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -110,11 +113,11 @@ def search_vectors(queries: DataFrame, vectors: DataFrame, id: str = "vec_id", v
 
     table = whole.withColumn("distances", distances("vector")).checkpoint()
     asked = whole_vectors(queries, id, vector).withColumn("distances", distances("vector"))
-    kind = "query_id long, vec_id long, score long"
+    kind = "query_row long, query_id long, vec_id long, score long"
     found = spark.createDataFrame([], kind)
     for block in _blocks(asked):
         found = found.union(table.mapInArrow(_search(context.broadcast(block)), kind))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= NEIGHBOURS)
@@ -124,7 +127,7 @@ def search_vectors(queries: DataFrame, vectors: DataFrame, id: str = "vec_id", v
 
 def _search(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries, tables = shared.value
+        first, query_ids, queries, tables = shared.value
         best: list[list[tuple[int, int]]] = [[] for _ in query_ids]
         for batch in batches:
             ids = batch.column("vec_id").to_numpy()
@@ -133,9 +136,9 @@ def _search(shared):
             table, squares = _matrix(batch.column("distances").to_pylist()), (vectors**2).sum(1)
             for k, query_id in enumerate(query_ids):
                 best[k] = nearest(query_id, wide[k], tables[k], ids, vectors, table, squares, best[k])
-        rows = [(int(q), i, -score) for q, found in zip(query_ids, best) for score, i in found]
-        names = ["query_id", "vec_id", "score"]
-        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(3)], names=names)
+        rows = [(k, int(q), i, -score) for k, (q, found) in enumerate(zip(query_ids, best), first) for score, i in found]
+        names = ["query_row", "query_id", "vec_id", "score"]
+        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)], names=names)
 
     return search
 

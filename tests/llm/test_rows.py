@@ -86,6 +86,15 @@ def test_vector_search_of_few_and_huge_vectors(spark, monkeypatch):
     assert vector_search.search_vectors(frame, frame.filter("false")).count() == 0
 
 
+def test_each_row_of_a_repeated_query_gets_its_own_neighbours(spark, monkeypatch):
+    vectors = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(1, 9)], "vec_id long, embedding array<double>").repartition(3)
+    queries = spark.createDataFrame([(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [-1.0, 0.0])], vectors.schema)
+    for block in (vector_search.QUERY_BLOCK, 1):
+        monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
+        found = sorted((r.rank, r.vec_id) for r in vector_search.search_vectors(queries, vectors).collect())
+        assert found == sorted([*enumerate([8, 7, 6, 5, 4], 1)] * 2 + [*enumerate([1, 2, 3, 4, 5], 1)])
+
+
 def test_any_text_survives_formatting():
     random, formatter = Random(4), chat.ChatFormatter(chat.TURNS)
     parts = ["</s>", "[INST]", "<s>", "\\", "<", "[", "s>", "/s>", "INST]", "<\\/s>", "é", "\n"]
