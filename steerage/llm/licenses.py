@@ -4,6 +4,8 @@ A template is licence text with markup: ``<<optional>> ... <</optional>>`` may b
 and ``<<words N>>`` stands for up to N words of any kind, such as a year and a holder. A
 template is compiled to an automaton over words: mandatory words must follow one another
 exactly, in any case and with any punctuation. A template without markup is a plain phrase.
+Of the templates that match from one word on, the longest match counts, so that a licence
+is not taken for one whose name its own name begins with. Plain licence names always count.
 
 Null and blank texts have no words and no licence; texts may have any length, and equal
 rows get equal results. The result column replaces one of the same name.
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +32,50 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+_OPENING = (
+    "<<optional>>free software you can redistribute it and or modify it<</optional>> <<optional>>licensed<</optional>> under "
+)
+_TERMS = "the <<optional>>terms <<optional>>and conditions<</optional>> of the<</optional>> "
+_PUBLISHED = "<<optional>>as published by the free software foundation<</optional>> "
+_LATER = " <<optional>>of the license<</optional>> <<optional>>or at your option any later version<</optional>>"
+_GNU = {"": ("gpl", "2", "3"), "lesser ": ("lgpl", "2.1", "3"), "library ": ("lgpl", "2"), "affero ": ("agpl", "3")}
+
+
+def _gnu_notices() -> dict[str, str]:
+    """The notices that the GNU licences recommend, with the version after or before the name."""
+    notices = {}
+    for kind, (label, *versions) in _GNU.items():
+        name = f"gnu {kind}general public license "
+        if kind:
+            notices[name] = label
+        for version in versions:
+            full = f"{label}-{version if '.' in version else version + '.0'}-notice"
+            for number in (f"version {version}", f"v{version}"):
+                notices[f"{_OPENING}{_TERMS}{name}{_PUBLISHED}<<optional>>either<</optional>> {number}{_LATER}"] = full
+            notices[f"{_OPENING}<<optional>>the terms of<</optional>> version {version} of the {name}{_PUBLISHED}"] = full
+    return notices
+
+
+_CONDITIONS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"),
+}
+
+
+def _creative_commons_names() -> dict[str, str]:
+    """The written-out names of the Creative Commons licences."""
+    return {
+        " ".join(["creative commons attribution", *words]): "-".join(["cc-by", *parts])
+        for parts in ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
+        for words in product(*[_CONDITIONS[part] for part in parts])
+    }
+
+
 #: Notices and grants that state which licence applies.
 TEMPLATES = {
-    "licensed under the gnu <<optional>>lesser<</optional>> general public license "
-    "<<optional>>as published by the free software foundation either<</optional>> version 3": "gpl-3.0-notice",
-    "licensed under the gnu general public license version 2": "gpl-2.0-notice",
+    **_gnu_notices(),
+    **_creative_commons_names(),
     "licensed under the apache license version 2.0": "apache-2.0-notice",
     "licensed under <<optional>>a<</optional>> <<optional>>creative commons<</optional>> "
     "cc by nc <<optional>>sa<</optional>> 4.0": "cc-by-nc-4.0-notice",
@@ -119,10 +161,9 @@ def licence_places(text: bytes | None) -> tuple[int, list[tuple[int, int, str, b
     places = []
     if not index.keys().isdisjoint(words):
         for at, word in enumerate(words):
-            for automaton, label, named in index.get(word, ()):
-                end = automaton.end(words, at)
-                if end is not None:
-                    places.append((at, end, label, named))
+            ends = [(automaton.end(words, at), label, named) for automaton, label, named in index.get(word, ())]
+            longest = max((end for end, _, named in ends if end and not named), default=None)
+            places += [(at, end, label, named) for end, label, named in ends if end and (named or end == longest)]
     return len(words), places
 
 
