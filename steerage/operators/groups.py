@@ -10,7 +10,7 @@ measured size and splits a skewed key on the row side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steerage.functions.family import size_bin
@@ -72,3 +72,32 @@ def leave_one_out_flags(df: DataFrame, key: str, prefix: str) -> DataFrame:
         ((F.col("_pw") - perishing_woman().cast("int")) > 0).cast("int").alias(f"{prefix}_perishing_women"),
         ((F.col("_sm") - surviving_man().cast("int")) > 0).cast("int").alias(f"{prefix}_surviving_men"),
     )
+
+
+def fold_outcomes(df: DataFrame, key: str, k: int) -> DataFrame:
+    """One row per ``key``: how many members of each of ``k`` folds qualify for each outcome flag, and of all.
+
+    One aggregation serves every way to leave folds out. ``df`` needs a ``fold``, null for
+    rows outside all folds.
+    """
+    counts = []
+    for name, test in (("_pw", perishing_woman()), ("_sm", surviving_man())):
+        by_fold = [F.count_if(test & (F.col("fold") == f)) for f in range(k)]
+        counts += [F.count_if(test).alias(f"{name}_all"), F.array(*by_fold).alias(name)]
+    return df.groupBy(key).agg(*counts)
+
+
+def out_of_fold_flags(df: DataFrame, key: str, prefix: str, k: int, hidden: int | None = None) -> DataFrame:
+    """Add the group's outcome flags over its members in other folds than the row's own.
+
+    With ``hidden``, the labels of that fold count for no one, as if it was not labelled yet.
+    """
+    def known(name: str) -> Column:
+        left = F.col(f"{name}_all") - F.coalesce(F.get(F.col(name), F.col("fold")), F.lit(0))
+        if hidden is not None:
+            left -= F.when(F.col("fold").eqNullSafe(F.lit(hidden)), 0).otherwise(F.col(name)[hidden])
+        return (left > 0).cast("int")
+
+    flags = {f"{prefix}_perishing_women": known("_pw"), f"{prefix}_surviving_men": known("_sm")}
+    joined = df.drop(*flags).join(fold_outcomes(df, key, k), key, "left")
+    return joined.withColumns(flags).drop("_pw_all", "_pw", "_sm_all", "_sm")

@@ -31,13 +31,16 @@ def kfold_assign(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return folds.kfold_assign(read_labelled(spark, data_dir), "PassengerId", k)
 
 
-_FOLD_SQL = """CAST(CASE WHEN r < (n // {k} + 1) * (n % {k}) THEN r // (n // {k} + 1)
+def fold_sql(k: int) -> str:
+    """The fold of the row at place r of n, from 0."""
+    return f"""CAST(CASE WHEN r < (n // {k} + 1) * (n % {k}) THEN r // (n // {k} + 1)
     ELSE n % {k} + (r - (n // {k} + 1) * (n % {k})) // (n // {k}) END AS INTEGER)"""
 
+
 KFOLD_ASSIGN_SQL = TRAIN_CTE + """, h AS (
   SELECT PassengerId, row_number() OVER (ORDER BY PassengerId) - 1 AS r, count(*) OVER () AS n FROM tr
 )
-SELECT PassengerId, """ + _FOLD_SQL.format(k=3) + """ AS fold FROM h"""
+SELECT PassengerId, """ + fold_sql(3) + """ AS fold FROM h"""
 
 
 def stratified_kfold_assign(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -49,7 +52,7 @@ STRATIFIED_KFOLD_ASSIGN_SQL = TRAIN_CTE + """, h AS (
   SELECT PassengerId, row_number() OVER (PARTITION BY Survived ORDER BY PassengerId) - 1 AS r,
     count(*) OVER (PARTITION BY Survived) AS n FROM tr
 )
-SELECT PassengerId, """ + _FOLD_SQL.format(k=10) + """ AS fold FROM h"""
+SELECT PassengerId, """ + fold_sql(10) + """ AS fold FROM h"""
 
 
 def anova_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
