@@ -7,8 +7,8 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def ticket_prefix(ticket: Column, numeric_token: str = "U0") -> Column:
-    """First whitespace-separated token, skipping leading blanks; ``numeric_token`` when all digits."""
-    token = F.nullif(F.regexp_extract(ticket, r"^\s*(\S+)", 1), F.lit(""))
+    """First whitespace-separated token, empty for a blank ticket; ``numeric_token`` when all digits."""
+    token = F.regexp_extract(ticket, r"^\s*(\S+)", 1)
     return F.when(token.rlike(r"^[0-9]+$"), F.lit(numeric_token)).otherwise(token)
 
 

@@ -273,22 +273,17 @@ FROM groupf g LEFT JOIN vs ON g.Sex = vs.Sex LEFT JOIN vp ON g.Pclass = vp.Pclas
 LEFT JOIN vt ON g.title_group = vt.title_group LEFT JOIN vd ON g.deck = vd.deck"""
 
 
+INDICATOR_PREFIXES = {
+    "embarked_filled": "Embarked", "Sex": "Sex", "title_group": "Title", "fare_band": "Fare_band", "family_category": "Family"
+}
+
+
 def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form 0/1 indicators of port, sex, title group, fare band and family category."""
     rows = stacked_rows(spark, data_dir)
     banded = with_embarked_filled(with_fare_band(with_fare_per_head(rows)))
-    df = materialized(banded.select("PassengerId", "embarked_filled", "Sex", "title_group", "fare_band", "family_category"))
-    return one_hot_long(
-        df,
-        "PassengerId",
-        {
-            "embarked_filled": "Embarked",
-            "Sex": "Sex",
-            "title_group": "Title",
-            "fare_band": "Fare_band",
-            "family_category": "Family",
-        },
-    )
+    df = materialized(banded.select("PassengerId", *INDICATOR_PREFIXES))
+    return one_hot_long(df, "PassengerId", INDICATOR_PREFIXES)
 
 
 ONE_HOT_INDICATORS_SQL = ROW_FEATURES_CTE + """, m AS (
