@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.functions.missing import clean_double
@@ -25,19 +26,49 @@ def with_class_means(df: DataFrame, columns: list) -> DataFrame:
     return df.join(means, F.col("Pclass") == F.col("_class"), "left").withColumns(filled).drop(*means.columns)
 
 
-def encode_passengers(df: DataFrame) -> DataFrame:
-    """Indicators of cabin, port, class and sex, and age and fare filled and scaled."""
+class Encoding(NamedTuple):
+    """The statistics behind the encoded columns: mean ages by class and of all, and (mean, deviation) of scaled columns."""
+
+    class_ages: dict[int, float]
+    age: float | None
+    scales: dict[str, tuple[float, float]]
+
+    def ages(self) -> Column:
+        """The known age, or the mean age of the class, or of everyone."""
+        by_class = [F.lit(cell) for pair in self.class_ages.items() for cell in pair]
+        mean = F.try_element_at(F.create_map(*by_class), F.col("Pclass")) if by_class else F.lit(None)
+        return F.coalesce(clean_double(F.col("Age")), mean, F.lit(self.age).cast("double"))
+
+
+def _fares() -> Column:
+    return F.coalesce(clean_double(F.col("Fare")), F.lit(0.0))
+
+
+def fit_encoding(df: DataFrame) -> Encoding:
+    """Learn the encoding's statistics from one row per passenger."""
+    age = clean_double(F.col("Age"))
+    by_class = df.groupBy("Pclass").agg(F.avg(age).alias("mean")).filter("Pclass is not null and mean is not null").collect()
+    unscaled = Encoding({row.Pclass: row["mean"] for row in by_class}, df.agg(F.avg(age)).first()[0], {})
+    filled = df.select(unscaled.ages().alias("Age"), _fares().alias("Fare"))
+    return unscaled._replace(scales=fit_standard_scaler(filled, ["Age", "Fare"]))
+
+
+def encode_passengers(df: DataFrame, encoding: Encoding | None = None) -> DataFrame:
+    """Indicators of cabin, port, class and sex, and age and fare filled and scaled.
+
+    The statistics come from ``encoding``, or from ``df`` itself.
+    """
+    encoding = encoding or fit_encoding(df)
     columns = {
-        "Fare": F.coalesce(clean_double(F.col("Fare")), F.lit(0.0)),
+        "Fare": _fares(),
         "Cabin_No": F.col("Cabin").isNull().cast("int"),
         "Cabin_Yes": F.col("Cabin").isNotNull().cast("int"),
     }
     for source, values in INDICATORS.items():
         for value in values:
             columns[f"{source}_{value}"] = F.coalesce((F.col(source).cast("string") == value).cast("int"), F.lit(0))
-    encoded = with_class_means(df, ["Age"]).withColumns(columns)
-    stats = fit_standard_scaler(encoded, ["Age", "Fare"])
-    scaled = standard_scale(encoded, stats, {"Age": "Age_scaled", "Fare": "Fare_scaled"})
+    encoded = df.withColumns({"Age": encoding.ages(), **columns})
+    scaled = standard_scale(encoded, encoding.scales, {"Age": "Age_scaled", "Fare": "Fare_scaled"})
     kept = [c for c in ("PassengerId", "Survived", "Age", "SibSp", "Parch", "Fare", *list(columns)[1:]) if c in df.columns or c in columns]
     return scaled.select(*kept, "Age_scaled", "Fare_scaled")
 

@@ -83,8 +83,7 @@ def ticket_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TICKET_FEATURES_SQL = STACK_CTE + r""", t AS (
   SELECT PassengerId, Ticket,
-    CASE WHEN regexp_extract(Ticket, '^\s*(\S+)', 1) = '' THEN NULL
-         WHEN regexp_matches(regexp_extract(Ticket, '^\s*(\S+)', 1), '^[0-9]+$') THEN 'U0'
+    CASE WHEN regexp_matches(regexp_extract(Ticket, '^\s*(\S+)', 1), '^[0-9]+$') THEN 'U0'
          ELSE regexp_extract(Ticket, '^\s*(\S+)', 1) END AS ticket_prefix,
     CASE WHEN regexp_matches(Ticket, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
          THEN CAST(trim(Ticket) AS DOUBLE) ELSE 0.0 END AS ticket_number

@@ -70,13 +70,15 @@ def test_surname_keys_lower_each_character_by_itself(spark):
 
 
 def test_spellings_of_one_ticket_prefix_and_surname(spark, tmp_path):
-    rows = [(1, 1, "É, Mr. A", "B/7 1"), (2, 0, "É , Mr. B", "B/7 1"), (3, 0, "É, Mr. C", "b.7. 2"), (4, 1, "Li, Mr. D", "99")]
+    rows = [(1, 1, "É, Mr. A", "B/7 1"), (2, 0, "É , Mr. B", "B/7 1"), (3, 0, "É, Mr. C", "b.7. 2"), (4, 1, "Li, Mr. D", "99"),
+            (5, 1, "Ek, Mr. E", ""), (6, 0, "Ek, Mr. F", "  ")]
     _write_manifests(spark, tmp_path, rows)
     prefixes = {r.ticket_prefix: (r.normalized_prefix, r.passengers, r.survivors, r.group_passengers, r.group_survivors)
                 for r in spellings.ticket_prefix_survival(spark, str(tmp_path)).collect()}
-    assert prefixes == {"B/7": ("B7", 2, 1, 3, 1), "b.7.": ("B7", 1, 0, 3, 1), "U0": ("U0", 1, 1, 1, 1)}
+    assert prefixes == {"B/7": ("B7", 2, 1, 3, 1), "b.7.": ("B7", 1, 0, 3, 1), "U0": ("U0", 1, 1, 1, 1),
+                        "": ("", 2, 1, 2, 1)}
     groups = {tuple(r) for r in spellings.surname_normalized_groups(spark, str(tmp_path)).collect()}
-    assert groups == {("é", 3, 2, 2, 1), ("li", 1, 1, 1, 0)}
+    assert groups == {("é", 3, 2, 2, 1), ("li", 1, 1, 1, 0), ("ek", 2, 1, 2, 0)}
 
 
 def test_typed_csv_keeps_text_as_it_is(spark, tmp_path):
