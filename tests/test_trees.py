@@ -59,7 +59,7 @@ def test_rate_search_marks_the_best_rate(spark, small_dir):
 
 def test_importances_are_shares_and_lead_to_the_selection(spark, small_dir):
     table = tree_jobs.tree_feature_importances(spark, small_dir).toPandas()
-    assert set(table["model"]) == {"forest", "boosted_trees", "single_tree", "boosted_stumps"}
+    assert set(table["model"]) == set(tree_jobs.MODEL_ORDER)
     for _, rows in table.groupby("model"):
         assert sorted(rows["feature"]) == sorted(tree_jobs.SURVIVAL_FEATURES)
         assert rows["importance"].min() >= 0 and rows["importance"].sum() == pytest.approx(1)
@@ -68,3 +68,22 @@ def test_importances_are_shares_and_lead_to_the_selection(spark, small_dir):
     selected = tree_jobs.selected_survival_features(spark, small_dir, most=2)
     assert set(selected.columns) == {"PassengerId", "is_train", "Survived"} | leading
     assert selected.count() == load_stack(spark, small_dir).count()
+
+
+def test_merged_features_equal_a_plain_loop(spark):
+    # Made-up ranks: every model orders the same features differently, and one never helps.
+    names = ["a", "b", "c", "d", "e", "f"]
+    ranked = [
+        (model, names[(k * step + k) % 6], 0.0 if names[(k * step + k) % 6] == "f" else 0.5 - k / 20, k + 1)
+        for k, model in enumerate(tree_jobs.MODEL_ORDER)
+        for step in (1, 3)
+    ]
+    table = spark.createDataFrame(ranked, "model string, feature string, importance double, rank int").repartition(5)
+    want = []
+    for _, name, share, rank in ranked:
+        if rank <= 4 and share > 0 and name not in want:
+            want.append(name)
+    found = tree_jobs.merged_features(table, 4).orderBy("position").collect()
+    assert [row.position for row in found] == list(range(1, len(want) + 1)) and {row.feature for row in found} == set(want)
+    firsts = {name: next(model for model, n, share, rank in ranked if n == name and rank <= 4) for name in want}
+    assert {row.feature: row.model for row in found} == firsts
