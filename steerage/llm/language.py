@@ -6,7 +6,8 @@ nearly as small, the answer is marked as not accepted. Long texts are compressed
 blocks, so that a text's own beginning does not replace the dictionary.
 
 The dictionaries are learned from at most ``DOCUMENTS_PER_LANGUAGE`` documents each, which share
-``DICTIONARY_BYTES`` evenly, so that one very long document does not fill a dictionary alone;
+``DICTIONARY_BYTES`` evenly, in pieces from across each text; rows that repeat a document count
+once, and ids may be missing or repeated;
 every text is then identified over its whole length. Null texts and texts without a letter are ``und``
 (undetermined) with score 0, as is every text if no language was learned. Ties, which only
 very short texts have, go to the language with the most labelled documents. The result
@@ -19,13 +20,15 @@ import re
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Bounds of the learned sample. Documents are drawn by a hash of their id.
+#: Bounds of the learned sample. Documents are drawn by a hash of their id and text.
 DOCUMENTS_PER_LANGUAGE = 100
 DICTIONARY_BYTES = 100_000
+#: Long documents are sampled in pieces of this many characters, from beginning to end.
+PIECE = 250
 BLOCK_BYTES = 4_096
 #: Matches of four bytes, about a syllable; zstandard's levels look for longer ones.
 _SETTINGS = zstandard.ZstdCompressionParameters(
@@ -41,7 +44,6 @@ _SETTINGS = zstandard.ZstdCompressionParameters(
 )
 #: The least saving over the second language, as a share of its size, to accept an answer.
 LEAST_MARGIN = 0.01
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -49,26 +51,42 @@ def _letters(text: str) -> bytes:
     return _OTHER.sub(" ", text.lower()).encode()
 
 
+def _across(text: Column, size: Column) -> Column:
+    """The text, or if it is longer than ``size``, pieces of it at even distances that have this size together."""
+    pieces = F.greatest(F.floor(size / PIECE), F.lit(2)).cast("int")
+    piece = F.floor(size / pieces).cast("int")
+    gap = (F.length(text) - piece) / (pieces - 1)
+    cut = F.transform(F.sequence(F.lit(0), pieces - 1), lambda k: F.substring(text, F.floor(k * gap).cast("int") + 1, piece))
+    return F.when(F.length(text) <= size, text).otherwise(F.array_join(cut, " "))
+
+
 def learn_dictionaries(df: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang") -> dict[str, bytes]:
     """Raw dictionary content for each language that the rows name, the most frequent first."""
-    labelled = df.filter(F.col(language).isNotNull() & (F.length(text) > 0))
-    order = Window.partitionBy("_language").orderBy("_order", "_id")
+    labelled = df.filter(F.col(language).isNotNull() & (F.length(text) > 0)).select(
+        F.col(language).alias("_language"), F.xxhash64(id, text).alias("_key"), F.col(text).alias("_text")
+    )
+    # Equal rows have one key and count once, as copies would teach a dictionary nothing.
+    order = Window.partitionBy("_language").orderBy("_key")
     drawn = (
-        labelled.select(F.col(language).alias("_language"), F.xxhash64(id).alias("_order"), F.col(id).alias("_id"))
+        labelled.select("_language", "_key")
+        .distinct()
         .withColumn("_place", F.row_number().over(order))
         .filter(F.col("_place") <= DOCUMENTS_PER_LANGUAGE)
+        .withColumn("_share", F.floor(DICTIONARY_BYTES / F.count(F.lit(1)).over(Window.partitionBy("_language"))).cast("int"))
+        .drop("_place")
     )
-    share = DICTIONARY_BYTES // DOCUMENTS_PER_LANGUAGE
-    # A few ids for each language, whose dictionaries every task holds anyway.
+    # A few keys for each language, whose dictionaries every task holds anyway.
     rows = (
-        labelled.join(F.broadcast(drawn), [labelled[id] == drawn._id, labelled[language] == drawn._language])
-        .select("_language", "_order", F.substring(text, 1, share).alias("_sample"))
+        labelled.join(F.broadcast(drawn), ["_language", "_key"])
+        .select("_language", "_key", "_share", _across(F.col("_text"), F.col("_share")).alias("_sample"))
+        .groupBy("_language", "_key")
+        .agg(F.any_value("_share").alias("_share"), F.min("_sample").alias("_sample"))
         .collect()
     )
     samples: dict[str, list[bytes]] = {}
     for row in sorted(rows):
-        samples.setdefault(row._language, []).append(_letters(row._sample))
-    frequent = labelled.groupBy(F.col(language).alias("_language")).count().orderBy(F.desc("count"), "_language").collect()
+        samples.setdefault(row._language, []).append(_letters(row._sample)[: row._share])
+    frequent = labelled.groupBy("_language").count().orderBy(F.desc("count"), "_language").collect()
     return {row[0]: b" ".join(samples[row[0]])[:DICTIONARY_BYTES] for row in frequent}
 
 
@@ -84,7 +102,7 @@ class CompressionClassifier:
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its margin over the second (0 to 1), and whether that is wide enough."""
-        if not text or not self.compressors or not _LETTER.search(text):
+        if not text or not self.compressors or not any(map(str.isalpha, text)):
             return "und", 0.0, False
         data = _letters(text)
         blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

@@ -12,8 +12,8 @@ Which documents of a length are taken follows a seeded hash, so that reruns agre
 
 The histogram of a source has one row for each length, however many documents it has;
 only that histogram meets in one task. Null and blank texts have no words and are never
-taken. Rows that repeat an id, source and length count as documents of their own but are
-taken together. The columns ``size``, ``source_size``, ``target`` and ``copies`` replace
+taken. Rows that repeat an id or lack one are documents of their own, told apart by their
+place in the table, which must therefore be a stored one. The columns ``size``, ``source_size``, ``target`` and ``copies`` replace
 those of the same names.
 """
 
@@ -33,6 +33,8 @@ MOST_COPIES = 2
 SEED = 20240
 _WORD = r"[^\x20\x09-\x0D]+"
 _CLASS = ["_source", "_size"]
+#: A plan of at most this many rows is sent to all tasks, so that the documents stay where they are.
+MOST_SENT = 100_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def _cutoffs(sized: DataFrame, plan: DataFrame) -> DataFrame:
     partial = plan.filter("_extra > 0").select(*[F.col(k).alias(f"{k}_p") for k in _CLASS], "_documents", "_extra")
     placed = (
         sized.join(partial, [sized[k].eqNullSafe(partial[f"{k}_p"]) for k in _CLASS])
-        .select(*_CLASS, "_order", "_extra", F.floor(share * ranges).alias("_range"))
+        .select(*_CLASS, "_order", "_place", "_extra", F.floor(share * ranges).alias("_range"))
     )
     so_far = Window.partitionBy(*_CLASS).orderBy("_range")
     last = (
@@ -145,12 +147,12 @@ def _cutoffs(sized: DataFrame, plan: DataFrame) -> DataFrame:
         .filter("_before < _extra and _extra <= _before + _n")
         .select(*[F.col(k).alias(f"{k}_l") for k in _CLASS], F.col("_range").alias("_last"), "_before")
     )
-    in_order = Window.partitionBy(*_CLASS).orderBy("_order")
+    in_order = Window.partitionBy(*_CLASS).orderBy("_order", "_place")
     cut = (
         placed.join(last, [*[placed[k].eqNullSafe(last[f"{k}_l"]) for k in _CLASS], placed._range == last._last])
-        .withColumn("_place", F.row_number().over(in_order) + F.col("_before"))
-        .filter("_place = _extra")
-        .select(*[F.col(k).alias(f"{k}_c") for k in _CLASS], F.col("_order").alias("_cutoff"))
+        .withColumn("_taken", F.row_number().over(in_order) + F.col("_before"))
+        .filter("_taken = _extra")
+        .select(*[F.col(k).alias(f"{k}_c") for k in _CLASS], F.struct("_order", "_place").alias("_cutoff"))
     )
     return plan.join(cut, [plan[k].eqNullSafe(cut[f"{k}_c"]) for k in _CLASS], "left").select(
         *[F.col(k).alias(f"{k}_m") for k in _CLASS], "source_size", "target", "_copies", "_cutoff"
@@ -165,10 +167,16 @@ def with_size(df: DataFrame, text: str = "text") -> DataFrame:
 def mix_sources(df: DataFrame, id: str = "doc_id", source: str = "source", size: str = "size") -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document."""
     checkpoint_root(df.sparkSession)
-    keyed = df.drop("source_size", "target", "copies").withColumns(
-        {"_source": F.col(source), "_size": F.col(size), "_order": F.xxhash64(F.col(id), F.lit(SEED))}
+    # The documents' own columns travel as one, so that none can clash with those of the plan.
+    kept = df.drop("source_size", "target", "copies")
+    keyed = kept.select(
+        F.struct("*").alias("_document"),
+        F.col(source).alias("_source"),
+        F.col(size).alias("_size"),
+        F.xxhash64(F.col(id), F.lit(SEED)).alias("_order"),
+        F.monotonically_increasing_id().alias("_place"),
     )
-    sized = keyed.select(*_CLASS, "_order").checkpoint()
+    sized = keyed.select(*_CLASS, "_order", "_place").checkpoint()
     histogram = sized.groupBy(*_CLASS).agg(F.count(F.lit(1)).alias("_documents")).checkpoint()
     targets = source_targets(
         histogram.groupBy(F.col("_source").alias("source")).agg(
@@ -185,11 +193,11 @@ def mix_sources(df: DataFrame, id: str = "doc_id", source: str = "source", size:
         .checkpoint()
     )
     cut = _cutoffs(sized, plan).checkpoint()
-    copies = F.coalesce("_copies", F.lit(0)) + F.when(F.col("_order") <= F.col("_cutoff"), 1).otherwise(0)
-    return (
-        keyed.join(cut, [keyed[k].eqNullSafe(cut[f"{k}_m"]) for k in _CLASS])
-        .withColumn("copies", copies)
-        .drop("_order", "_copies", "_cutoff", *_CLASS, *[f"{k}_m" for k in _CLASS])
+    if cut.count() <= MOST_SENT:
+        cut = F.broadcast(cut)
+    copies = F.coalesce("_copies", F.lit(0)) + F.when(F.struct("_order", "_place") <= F.col("_cutoff"), 1).otherwise(0)
+    return keyed.join(cut, [F.col(k).eqNullSafe(F.col(f"{k}_m")) for k in _CLASS]).select(
+        *[F.col("_document")[column].alias(column) for column in kept.columns], "source_size", "target", copies.alias("copies")
     )
 
 

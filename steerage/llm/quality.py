@@ -131,7 +131,8 @@ def fit_quality(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
         .limit(MOST_LABELLED)
     )
     # At most MOST_LABELLED short rows.
-    sample = df.join(F.broadcast(drawn), df[id] == drawn._id).select("_order", "_label", F.col(text).cast("binary").alias("_text"))
+    documents = df.select(F.col(id).alias("_doc"), F.col(text).cast("binary").alias("_text"))
+    sample = documents.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("_order", "_label", "_text")
     # As packed arrays, which take the driver a fraction of the space of Python numbers.
     rows = (
         sample.select("_order", "_label", _features("_text").alias("_features"))

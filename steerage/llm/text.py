@@ -1,4 +1,4 @@
-"""Word splitting on UTF-8 bytes, shared by the text operators.
+"""Word splitting on UTF-8 bytes, and free column names, shared by the text operators.
 
 Every byte of a character beyond ASCII is 0x80 or above, so byte tables split exactly
 where the corresponding character classes would.
@@ -6,6 +6,8 @@ where the corresponding character classes would.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 
 def _alphanumeric_table() -> bytes:
     kept = bytearray(b" " * 256)
@@ -28,3 +30,11 @@ def alphanumeric_words(text: bytes | None) -> list[bytes]:
 def spaced_words(text: bytes | None) -> list[bytes]:
     """Runs without ASCII white space (blank, tab to carriage return), A-Z lower-cased."""
     return text.translate(ASCII_LOWER).split() if text else []
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

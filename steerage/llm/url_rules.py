@@ -20,6 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steerage.llm.text import unused_name
+
 
 class UrlRule(NamedTuple):
     text: str
@@ -72,16 +74,16 @@ def _lower(text: Column) -> Column:
     return F.translate(text, _ALPHABET, _ALPHABET.lower())
 
 
+def _after_marker(url: str) -> Column:
+    marker = F.instr(F.col(url), "://")
+    return F.when(marker > 0, F.substr(F.col(url), marker + F.lit(3))).otherwise("")
+
+
 def url_parts(df: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host`` (A-Z lower-cased) and ``path``; both are empty without a ``://``."""
-    marker = F.instr(F.col(url), "://")
-    rest = F.when(marker > 0, F.substr(F.col(url), marker + F.lit(3))).otherwise("")
+    rest = _after_marker(url)
     return df.withColumns(
-        {
-            "host": _lower(F.regexp_extract(rest, "^[^/?#]*", 0)),
-            "path": F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1),
-            "_rest": F.regexp_extract(rest, "(?s)^[^/?#]*(.*)", 1),
-        }
+        {"host": _lower(F.regexp_extract(rest, "^[^/?#]*", 0)), "path": F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)}
     )
 
 
@@ -91,8 +93,11 @@ def judge_urls(df: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -> D
     The rule table is as long as ``rules``, which the caller holds, so it is broadcast.
     """
     spark = df.sparkSession
-    parsed = url_parts(df, url).withColumn("_address", F.concat("host", "_rest")).drop("_rest")
-    addresses = parsed.select("_address").filter("_address != ''")
+    address = unused_name(df, "_address")
+    rest = F.regexp_extract(_after_marker(url), "(?s)^[^/?#]*(.*)", 1)
+    host = _lower(F.regexp_extract(_after_marker(url), "^[^/?#]*", 0))
+    parsed = url_parts(df.withColumn(address, F.concat(host, rest)), url)
+    addresses = parsed.select(F.col(address).alias("_address")).filter("_address != ''")
     # The empty word stands for every URL, for rules that have no whole word.
     words = addresses.select(
         "_address",
@@ -125,14 +130,15 @@ def judge_urls(df: DataFrame, rules: tuple[UrlRule, ...], url: str = "url") -> D
             F.max(F.struct(~F.col("_anywhere"), F.length("_rule"), "_rule", "_verdict", "_anywhere")).alias("_best")
         )
     )
-    best = F.col("_best")
-    return parsed.join(fits, "_address", "left").withColumns(
+    found = unused_name(parsed, "_best")
+    best = F.col(found)
+    return parsed.join(fits.toDF(address, found), address, "left").withColumns(
         {
             "rule": F.when(~best["_anywhere"], best["_rule"]),
             "pattern": F.when(best["_anywhere"], best["_rule"]),
             "verdict": F.coalesce(best["_verdict"], F.lit("allow")),
         }
-    ).drop("_address", "_best")
+    ).drop(address, found)
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ Components are scaled by ``SCALE`` and rounded down, so scores are exact whole n
 to the smaller id. Vectors that are null, or hold a null or non-finite component, take no
 part. A shorter vector counts as filled up with zeros; scores beyond 64 bits are held at
 the limit. Rows that repeat an id are vectors of their own, and each such query row gets
-its own neighbours.
+its own neighbours; rows with the query's id are never among them.
 
 Queries are sent to the tasks in blocks of ``QUERY_BLOCK``, with one pass over all vectors each.
 """
@@ -21,7 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,13 @@ _LIMITS = -(2**63), 2**63 - 1
 def whole_vectors(df: DataFrame, id: str, vector: str) -> DataFrame:
     """(id, vector) with scaled whole components as doubles, of the vectors that take part."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    # Less the remainder, as floor() would turn large doubles into a smaller kind of number.
-    scaled = F.transform(vector, lambda x: x.cast("double") * SCALE - F.pmod(x.cast("double") * SCALE, F.lit(1.0)))
+
+    def whole(x: Column) -> Column:
+        # Doubles beyond this size are whole already, and may not fit the result of floor().
+        scaled = x.cast("double") * SCALE
+        return F.when(F.abs(scaled) < _EXACT, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    scaled = F.transform(vector, whole)
     return df.filter(F.col(id).isNotNull() & F.coalesce(usable, F.lit(False))).select(
         F.col(id).alias("vec_id"), scaled.alias("vector")
     )
@@ -74,10 +79,13 @@ def nearest(
     squares: np.ndarray, best: list[tuple[int, int]],
 ) -> list[tuple[int, int]]:
     """The best (-score, id) among ``best`` and the given vectors, but the query's own."""
-    apart = np.abs(table - query_table).max(1)
-    own = query @ query
-    # The slack covers the rounding of distances, so that no bound is too low.
-    bounds = (squares + own - apart**2) / 2 + 1e-9 * (squares + own) + 1e-6
+    with np.errstate(invalid="ignore", over="ignore"):
+        apart = np.abs(table - query_table).max(1)
+        own = query @ query
+        # The slack covers the rounding of distances, so that no bound is too low.
+        bounds = (squares + own - apart**2) / 2 + 1e-9 * (squares + own) + 1e-6
+    # Squares of huge components overflow. Such a vector has no bound and is always evaluated.
+    bounds[np.isnan(bounds)] = np.inf
     order = np.argsort(-bounds)
     for at in range(0, len(order), _STRIDE):
         chosen = order[at : at + _STRIDE]
