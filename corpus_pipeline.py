@@ -1,7 +1,7 @@
 """Turn raw documents into a training mix, one stage after another.
 
 Each stage takes the documents that the one before it wrote and returns those that it
-keeps, with the same columns; the last stage returns the mix. Of near duplicates exactly
+keeps, with the same columns, whatever further ones they have; the last stage returns the mix. Of near duplicates exactly
 one row stays, also when rows share an id or lack one.
 """
 
@@ -15,6 +15,7 @@ from steerage.llm.decontamination import remove_test_passages
 from steerage.llm.mixing import mix_sources, with_size
 from steerage.llm.quality import ACCEPTED_FROM, fit_quality, score_quality
 from steerage.llm.simhash import near_duplicate_components
+from steerage.llm.text import unused_name
 from steerage.session import materialized, scratch_path
 
 
@@ -25,17 +26,19 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on ``labels``, rejects."""
     machine = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, machine, into="_score").filter(F.col("_score") >= ACCEPTED_FROM).select(docs.columns)
+    score = unused_name(docs, "score")
+    return score_quality(docs, machine, into=score).filter(F.col(score) >= ACCEPTED_FROM).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate component: one with the smallest id, if any row has an id."""
     # The row numbers must be the same in both uses, so they are stored with the rows.
-    numbered = materialized(docs.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    row = unused_name(docs, "row")
+    numbered = materialized(docs.withColumn(row, F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(row).alias("row"))
     components = near_duplicate_components(numbered.select(key.alias("_key"), "text"), id="_key")
-    kept = components.filter(F.col("_key") == F.col("component_id")).select("_key._row")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = components.filter(F.col("_key") == F.col("component_id")).select(F.col("_key.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,14 @@ def hide_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gives its share; ``copy`` numbers the repeats."""
-    mixed = mix_sources(with_size(docs)).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    """Repeat or leave out documents so that each source gives its share; ``copy`` numbers the repeats.
+
+    ``size``, ``source_size``, ``target`` and ``copy`` are added unless the documents have such columns.
+    """
+    whole = with_size(docs.select(F.struct("*").alias("document"), "doc_id", "source", "text")).drop("text")
+    mixed = mix_sources(whole).filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    added = [name for name in ("size", "source_size", "target", "copy") if unused_name(docs, name) == name]
+    return mixed.select("document.*", *added)
 
 
 STAGES = [
