@@ -65,10 +65,12 @@ def learn_dictionaries(df: DataFrame, id: str = "doc_id", text: str = "text", la
     labelled = df.filter(F.col(language).isNotNull() & (F.length(text) > 0)).select(
         F.col(language).alias("_language"), F.xxhash64(id, text).alias("_key"), F.col(text).alias("_text")
     )
-    # Equal rows have one key and count once, as copies would teach a dictionary nothing.
+    # Equal rows have one key and count once, as copies would teach a dictionary nothing. Dealt
+    # out by key, each task draws its own first, so that a frequent language meets nowhere whole.
     order = Window.partitionBy("_language").orderBy("_key")
     drawn = (
         labelled.select("_language", "_key")
+        .repartition("_language", "_key")
         .distinct()
         .withColumn("_place", F.row_number().over(order))
         .filter(F.col("_place") <= DOCUMENTS_PER_LANGUAGE)
