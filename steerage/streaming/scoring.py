@@ -1,10 +1,10 @@
 """Streaming survival scores of delivered unlabelled passengers.
 
 Each micro-batch keeps the valid lines of unlabelled files (files whose header has no
-``Survived`` column), scores them with a fixed logistic rule, and upserts the scored
-rows into the score table, a keyed log in which the latest line of each passenger
-(by received_at, file_name, line_no) wins. Restarts resume from the checkpoint as in
-``delivery_stream``.
+``Survived`` column), scores them with a fixed logistic rule, and writes the scored rows
+as its own partition of the score table. The table is reduced on reading to the latest line
+of each passenger (by received_at, file_name, line_no). Restarts resume from the checkpoint
+as in ``delivery_stream``.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.sources import delivery as dl
-from steerage.streaming import versioned
-from steerage.streaming.delivery_stream import finish, line_stream
+from steerage.streaming.delivery_stream import FILES_PER_BATCH, finish, line_stream, read_batches
+
+SCORES_SCHEMA = (
+    "PassengerId long, probability double, Survived int, received_at timestamp, file_name string, line_no int"
+)
 
 # Default coefficients of the streaming rule: intercept, female, class, age, fare.
 DEFAULT_STREAM_COEFFICIENTS = {"b": 1.2, "wf": 2.6, "wc": -0.95, "wa": -0.035, "wfare": 0.002}
@@ -36,31 +39,20 @@ def unlabelled_rows(parsed: DataFrame) -> DataFrame:
     return dl.valid_rows(parsed.filter(~F.col("labelled")))
 
 
-def _latest_score(rows: DataFrame) -> DataFrame:
-    order = F.struct("received_at", "file_name", "line_no")
-    rest = ["probability", "Survived", "received_at", "file_name", "line_no"]
-    return rows.groupBy("PassengerId").agg(*[F.max_by(F.col(c), order).alias(c) for c in rest])
-
-
-def score_log(state_dir: str, compact_every: int = 50) -> versioned.KeyedLog:
-    return versioned.KeyedLog(f"{state_dir}/scores", _latest_score, compact_every)
-
-
-def score_batch(state_dir: str, coef: dict, compact_every: int = 50):
-    log = score_log(state_dir, compact_every)
+def score_batch(state_dir: str, coef: dict):
+    """The foreachBatch function: score the unlabelled passengers of a batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = dl.parse_lines(batch)
-        rows = unlabelled_rows(parsed)
+        rows = unlabelled_rows(dl.parse_lines(batch))
         scored = rows.select("PassengerId", *score_columns(coef), "received_at", "file_name", "line_no")
-        log.write_batch(scored, batch_id)
+        scored.write.mode("overwrite").parquet(f"{state_dir}/scores/batch={batch_id}")
 
     return run
 
 
 def run_scoring_stream(
-    spark: SparkSession, source_dir: str, state_dir: str, coefficients: dict | None = None, files_per_batch: int = 1,
-    timeout_s: int | None = None,
+    spark: SparkSession, source_dir: str, state_dir: str, coefficients: dict | None = None,
+    files_per_batch: int = FILES_PER_BATCH, timeout_s: int | None = None,
 ) -> None:
     coef = coefficients or DEFAULT_STREAM_COEFFICIENTS
     query = (
@@ -74,7 +66,8 @@ def run_scoring_stream(
 
 
 def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    df = score_log(state_dir).current(spark)
-    if df is None:
-        return spark.createDataFrame([], "PassengerId bigint, probability double, Survived int")
-    return df.select("PassengerId", "probability", "Survived")
+    """One row per passenger: the score of the latest delivery."""
+    order = F.struct("received_at", "file_name", "line_no")
+    rows = read_batches(spark, f"{state_dir}/scores", SCORES_SCHEMA)
+    latest = rows.groupBy("PassengerId").agg(F.max_by(F.struct("probability", "Survived"), order).alias("_latest"))
+    return latest.select("PassengerId", "_latest.*")
