@@ -10,7 +10,11 @@ joined by position: a candidate is reported only when complementary parts lie wi
 key id or an endpoint, and those need one of the former. A login's own address completes it.
 
 Labels may be parts of longer names, as in ``DB_PASSWORD``, ``clientSecret`` and
-``aws_secret_access_key``. A mixed token inside an address is taken as part of the address.
+``aws_secret_access_key``. A quoted value runs to its closing quote, and a value may also be
+the content of a markup element named like a label. In prose, as in "the user: alice said", a
+plain word after a colon is no value; it is one only where label and value stand alone in
+their line, or between commas, semicolons or brackets. A mixed token inside an address is
+taken as part of the address.
 
 Null texts count as empty and have no findings; a text may have any length, and equal
 rows get equal results. The result column replaces one of the same name.
@@ -43,25 +47,38 @@ _STRONG = {
 }
 # A label begins a word, or a part of one after an underscore or at a capital letter.
 _PART = r"(?:(?<![^\W_])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"
-_GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+_BLANKS = r"[\x20\t]*+"
+_GIVEN = rf"""["']?{_BLANKS}(?P<sign>=>|:=|[:=]){_BLANKS}"""
+
+
+def _value(least: int, bare: str) -> str:
+    """A value of some length after a sign: quoted to the closing quote, or bare; or an element's content."""
+    quoted = "|".join(rf"{q}(?:[^{q}\\\n]|\\.){{{least},}}+{q}" for q in "\"'")
+    return rf"""(?:{_GIVEN}(?:{quoted}|["']?(?P<bare>{bare}{{{least},}}))|>[^<>]{{{least},}}+(?=</))"""
+
+
 _WEAK = {
     "identifier": re.compile(
-        _PART + r"(?:user(?:_?name|_?id)?|login|client_?id|account_?id|key_?id)" + _GIVEN + r"[\w.@+-]{3,}",
+        _PART + r"(?:user(?:_?name|_?id)?|login|client_?id|account_?id|key_?id)" + _value(3, r"[\w.@+-]"),
         re.ASCII | re.IGNORECASE,
     ),
     "secret": re.compile(
         _PART + r"(?:pass(?:wd|word|phrase)?|pwd|secret|token|(?:api|private|access|account|auth)[_-]?key)"
-        r"(?:[_-]?(?:access|api|key|base|secret|token|value|[0-9]{1,3})){0,3}" + _GIVEN + r"""[^\s"',;]{6,}""",
+        r"(?:[_-]?(?:access|api|key|base|secret|token|value|[0-9]{1,3})){0,3}" + _value(6, r"""[^\s"',;]"""),
         re.ASCII | re.IGNORECASE,
     ),
     "endpoint": re.compile(
         r"""\b(?:(?:https?|ftps?|sftp|ssh|amqps?|rediss?|mongodb|mysql|mariadb|postgres(?:ql)?)(?:\+\w{1,20})?://[^\s"'<>]+"""
         r"""|[a-z][a-z0-9+.-]{1,20}://[^\s"'<>/?\#:@]*:[^\s"'<>/?\#]+@[^\s"'<>]+)"""
-        "|" + _PART + r"(?:host|server|endpoint)" + _GIVEN + r"(?:[\w.-]+\.[\w.-]+|localhost\b)",
+        "|" + _PART + r"(?:host|server|endpoint)" + _GIVEN + r"""["']?(?:[\w.-]+\.[\w.-]+|localhost\b)""",
         re.ASCII | re.IGNORECASE,
     ),
     "login": re.compile(r"""(?<=://)[^\s"'<>/?\#:@]*:[^\s"'<>/?\#]+(?=@)"""),
 }
+# What stands before the label and after the value of a setting.
+_BEFORE = re.compile(r"""(?:\A|[\n,;{(\[])[\s"'*-]*(?:export\s+)?[\w.-]*\Z""")
+_AFTER = re.compile(r"""[\x20\t"']*(?:[\r\n,;})\]#]|\Z)""")
+_NEAR = 60
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _SPANS = T.ArrayType(
@@ -97,6 +114,17 @@ def _mixed(token: str) -> bool:
     return kinds and 4 * len(_RUN.findall(token)) > len(token)
 
 
+def _in_prose(text: str, found: re.Match) -> bool:
+    """Whether the value is a plain word after a colon, and more words stand beside it."""
+    groups = found.groupdict()
+    if groups.get("sign") != ":" or not (groups.get("bare") or "").rstrip(".!?").isalpha():
+        return False
+    start, end = found.span()
+    # The mark stands for what was cut off, so that only the text's own start counts as one.
+    before = text[:start] if start <= _NEAR else "!" + text[start - _NEAR : start]
+    return not (_BEFORE.search(before) and _AFTER.match(text, end))
+
+
 def credential_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding, in characters, by start and then kind."""
     if not text:
@@ -104,11 +132,11 @@ def credential_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = []
     for kind, pattern in _STRONG.items():
         found += [(kind, *m.span()) for m in pattern.finditer(text)]
-    # The labelled patterns and addresses need a colon or an equals sign, which most texts lack.
+    # The labelled patterns and addresses need one of these signs, which most texts lack.
     weak = {kind: [] for kind in WEAK_KINDS}
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
-        weak |= {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern in _WEAK.items()}
+        weak |= {kind: [m.span() for m in pattern.finditer(text) if not _in_prose(text, m)] for kind, pattern in _WEAK.items()}
     names = _Parts(weak["identifier"] + weak["endpoint"] + [span for kind, *span in found if kind == "access"])
     if names.starts:
         known = _Parts(weak["secret"] + weak["endpoint"])

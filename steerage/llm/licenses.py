@@ -72,10 +72,31 @@ def _creative_commons_names() -> dict[str, str]:
     }
 
 
+def _short_names() -> dict[str, str]:
+    """Abbreviated licence names, and the identifiers that source files carry."""
+    versions = "<<optional>>1.0<</optional>> <<optional>>2.0<</optional>> <<optional>>2.5<</optional>> <<optional>>3.0<</optional>> <<optional>>4.0<</optional>>"
+    commons = ["by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"]
+    names = {f"cc {terms} {versions}": f"cc-{terms}" for terms in commons}
+    for clauses in "234":
+        names[f"bsd {clauses} clause <<optional>>license<</optional>>"] = f"bsd-{clauses}-clause"
+    names["mozilla public license <<optional>>version<</optional>> 2.0"] = "mpl-2.0"
+    names["mpl 2.0"] = "mpl-2.0"
+    names[f"cc0 {versions}"] = "cc0"
+    identifiers = {"mit": "mit", "isc": "isc", "unlicense": "unlicense", "apache-2.0": "apache-2.0", "mpl-2.0": "mpl-2.0"}
+    identifiers |= {f"bsd-{clauses}-clause": f"bsd-{clauses}-clause" for clauses in "234"}
+    identifiers |= {f"cc-{terms} {versions}": f"cc-{terms}" for terms in ["by", *commons]} | {f"cc0 {versions}": "cc0"}
+    for label, *numbers in _GNU.values():
+        for number in numbers:
+            full = f"{label}-{number if '.' in number else number + '.0'}"
+            identifiers[f"{full} <<optional>>only<</optional>> <<optional>>or later<</optional>>"] = full
+    return names | {f"spdx license identifier {name}": label for name, label in identifiers.items()}
+
+
 #: Notices and grants that state which licence applies.
 TEMPLATES = {
     **_gnu_notices(),
     **_creative_commons_names(),
+    **_short_names(),
     "licensed under the apache license version 2.0": "apache-2.0-notice",
     "licensed under <<optional>>a<</optional>> <<optional>>creative commons<</optional>> "
     "cc by nc <<optional>>sa<</optional>> 4.0": "cc-by-nc-4.0-notice",
