@@ -8,7 +8,8 @@ stretch between such words that is shorter than the shortest phrase cannot hold
 the index leaves both out.
 
 The benchmark is the query set. It is sent to the tasks in blocks of about ``BLOCK_WORDS``
-words, with one pass over the documents for each block. Passages of an item without an id
+words, with one pass over the documents for each block; each pass is stored before the next
+block is sent, so the driver and the tasks hold one block at a time. Passages of an item without an id
 are found like others, but name no item. Items without words take no part; repeated items
 count once. Null texts have no words and stay null. The result columns replace those of the
 same names.
@@ -28,9 +29,10 @@ from pyspark.sql import types as T
 
 from steerage.llm.fm_index import PhraseIndex
 from steerage.llm.text import alphanumeric_words
+from steerage.session import materialized
 
 WINDOW = 10
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 200_000
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
@@ -61,14 +63,15 @@ def test_phrases(items: list[tuple[str | None, bytes]]) -> TestPhrases:
 def phrase_blocks(benchmark: DataFrame, id: str = "item_id", text: str = "text") -> Iterator[TestPhrases]:
     """The benchmark's phrases in blocks of bounded size; the driver holds one block at a time."""
     rows = benchmark.filter(F.col(text).isNotNull())
-    block, size = [], 0
+    block, size, sent = [], 0, False
     for item, words in rows.select(F.col(id).cast("string"), F.col(text)).toLocalIterator():
         block.append((item, words.encode()))
         size += len(words) // 5
         if size >= BLOCK_WORDS:
             yield test_phrases(block)
-            block, size = [], 0
-    yield test_phrases(block)
+            block, size, sent = [], 0, True
+    if block or not sent:
+        yield test_phrases(block)
 
 
 class Findings(NamedTuple):
@@ -148,11 +151,13 @@ _ARROW_FOUND = pa.struct(
 
 def find_test_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
     """Add the number of words, the word spans that occur in the benchmark, and the items they come from."""
-    context = df.sparkSession.sparkContext
-    found = F.lit(None).cast(_FOUND)
+    shared, found = None, F.lit(None).cast(_FOUND)
     for block in phrase_blocks(benchmark):
-        df = df.withColumn(into, _searcher(context.broadcast(block))(F.col(text).cast("binary"), found))
-        found = F.col(into)
+        if shared is not None:
+            df, found = materialized(df), F.col(into)
+            shared.destroy()
+        shared = df.sparkSession.sparkContext.broadcast(block)
+        df = df.withColumn(into, _searcher(shared)(F.col(text).cast("binary"), found))
     return df
 
 

@@ -1,12 +1,14 @@
-"""Score text quality with a factorisation machine over words, structure and length.
+"""Score text quality with a factorisation machine over words, structure and metadata.
 
-A text's features are its distinct words, hashed to buckets, and statistics of its form.
+A text's features are its distinct words, hashed to buckets, statistics of its form, and
+numeric metadata columns that the caller names, on a logarithmic scale (0 if missing).
 The machine adds a weight for each feature and an interaction for each pair of features,
 the dot product of two short vectors. All pairs together cost linear time: half the
 difference between the square of a sum and the sum of squares.
 
 It is fitted on at most ``MOST_LABELLED`` labelled documents, drawn by a hash of their id; every
-text is then scored over its whole length. Null and blank texts score as texts without
+text is then scored over its whole length. Rows that share an id count as one document, and
+so do its repeated equal labels; labels without an id are left out. Null and blank texts score as texts without
 words. If no text is labelled, or all have one label, the score is that label's share (0.5
 without any). The result column replaces one of the same name.
 """
@@ -14,12 +16,13 @@ without any). The result column replaces one of the same name.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +44,8 @@ _MARK = re.compile(rb"[!-/:-@\[-`{-~]")
 _STOP = re.compile(rb"[.,;:?]")
 
 
-def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers and values: hashed distinct words, then the statistics of form."""
+def word_and_form_features(text: bytes | None) -> tuple[np.ndarray, list[float]]:
+    """The buckets of the distinct words, and the statistics of form."""
     text = text or b""
     words = alphanumeric_words(text)
     distinct = set(words)
@@ -61,8 +64,13 @@ def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         min(1.0, stops / count),
         len(set(lines)) / len(lines),
     ]
-    values = np.concatenate([np.full(len(buckets), 1 / np.sqrt(max(1, len(buckets)))), form])
-    return np.concatenate([buckets, np.arange(BUCKETS, BUCKETS + _FORM)]), values
+    return buckets, form
+
+
+def numbered(buckets: np.ndarray, others: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers and values: words share a length of one, and the other features follow them."""
+    values = np.concatenate([np.full(len(buckets), 1 / np.sqrt(max(1, len(buckets)))), others])
+    return np.concatenate([buckets, np.arange(BUCKETS, BUCKETS + len(others))]), values
 
 
 class FactorisationMachine(NamedTuple):
@@ -80,13 +88,13 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> FactorisationMachine:
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_metadata: int = 0) -> FactorisationMachine:
     """Adaptive gradient descent on the logistic loss, in seeded order."""
     random = np.random.default_rng(SEED)
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6))
     bias = np.log(share / (1 - share))
-    weights = np.zeros(BUCKETS + _FORM)
-    factors = random.normal(0, 0.01, (BUCKETS + _FORM, RANK))
+    weights = np.zeros(BUCKETS + _FORM + n_metadata)
+    factors = random.normal(0, 0.01, (len(weights), RANK))
     if len(set(labels.tolist())) < 2:
         return FactorisationMachine(bias, weights, np.zeros_like(factors))
     seen_w, seen_v = np.full_like(weights, 1e-6), np.full_like(factors, 1e-6)
@@ -113,45 +121,66 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Factor
     return FactorisationMachine(bias, weights, factors)
 
 
-@F.arrow_udf(T.StructType([T.StructField("numbers", T.ArrayType(T.LongType())), T.StructField("values", T.ArrayType(T.DoubleType()))]))
-def _features(texts: pa.Array) -> pa.Array:
-    rows = [features(text.as_py()) for text in texts]
-    return pa.StructArray.from_arrays(
-        [pa.array([n for n, _ in rows], pa.list_(pa.int64())), pa.array([v for _, v in rows], pa.list_(pa.float64()))],
-        names=["numbers", "values"],
-    )
+def _metadata(names: Sequence[str]) -> Column:
+    """Numeric columns between -1 and 1; values beyond e^20 count as that, missing ones as 0."""
+    values = [F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in names]
+    scaled = [F.signum(v) * F.least(F.lit(1.0), F.log1p(F.abs(v)) / 20) for v in values]
+    return F.array(*[F.coalesce(v, F.lit(0.0)) for v in scaled]).cast("array<double>")
 
 
-def fit_quality(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> FactorisationMachine:
+@F.arrow_udf(T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """The statistics of form as doubles, then the buckets in two bytes each."""
+    rows = map(word_and_form_features, texts.to_pylist())
+    return pa.array([np.array(form).tobytes() + buckets.astype(np.uint16).tobytes() for buckets, form in rows], pa.binary())
+
+
+def fit_quality(
+    df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality", metadata: Sequence[str] = ()
+) -> FactorisationMachine:
     """Fit on the documents of ``df`` that ``labels`` marks 0 or 1; other and missing labels are left out."""
     drawn = (
-        labels.filter(F.col(label).isin(0, 1))
+        labels.filter(F.col(label).isin(0, 1) & F.col(id).isNotNull())
         .select(F.col(id).alias("_id"), F.col(label).alias("_label"), F.xxhash64(id).alias("_order"))
+        .distinct()
         .orderBy("_order", "_id", "_label")
         .limit(MOST_LABELLED)
     )
     # At most MOST_LABELLED short rows.
-    documents = df.select(F.col(id).alias("_doc"), F.col(text).cast("binary").alias("_text"))
-    sample = documents.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("_order", "_label", "_text")
-    # As packed arrays, which take the driver a fraction of the space of Python numbers.
+    documents = df.select(F.col(id).alias("_doc"), F.col(text).cast("binary").alias("_text"), _metadata(metadata).alias("_metadata"))
+    sample = documents.join(F.broadcast(drawn), F.col("_doc") == F.col("_id"))
+    # One row a document and label, so the driver gets a bounded number; two bytes a distinct word.
     rows = (
-        sample.select("_order", "_label", _features("_text").alias("_features"))
-        .select("_order", "_label", "_features.numbers", "_features.values")
+        sample.select("_order", "_id", "_label", F.struct(_packed("_text").alias("packed"), "_metadata").alias("_features"))
+        .groupBy("_order", "_id", "_label")
+        .agg(F.min("_features").alias("_features"))
+        .select("_order", "_id", "_label", "_features.*")
         .toPandas()
-        .sort_values(["_order", "_label"], kind="stable")
+        .sort_values(["_order", "_id", "_label"])
     )
-    return fit([*zip(rows["numbers"], rows["values"])], rows["_label"].to_numpy(float))
+    split = _FORM * 8
+    features = [
+        numbered(np.frombuffer(packed[split:], np.uint16).astype(np.int64), [*np.frombuffer(packed[:split]), *values])
+        for packed, values in zip(rows["packed"], rows["_metadata"])
+    ]
+    return fit(features, rows["_label"].to_numpy(float), len(metadata))
 
 
-def score_quality(df: DataFrame, machine: FactorisationMachine, text: str = "text", into: str = "score") -> DataFrame:
-    """Add the probability that each text is of good quality."""
+def score_quality(
+    df: DataFrame, machine: FactorisationMachine, text: str = "text", into: str = "score", metadata: Sequence[str] = ()
+) -> DataFrame:
+    """Add the probability that each text is of good quality; ``metadata`` as in the fit."""
+    if len(machine.weights) != BUCKETS + _FORM + len(metadata):
+        raise ValueError("the machine was fitted on another number of metadata columns")
     shared = df.sparkSession.sparkContext.broadcast(machine)
 
     @F.arrow_udf(T.DoubleType())
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(*features(text.as_py())) for text in texts], pa.float64())
+    def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        rows = zip(texts, metadata.to_pylist())
+        found = ((word_and_form_features(text.as_py()), values) for text, values in rows)
+        return pa.array([shared.value.score(*numbered(words, [*form, *values])) for (words, form), values in found], pa.float64())
 
-    return df.withColumn(into, score(F.col(text).cast("binary")))
+    return df.withColumn(into, score(F.col(text).cast("binary"), _metadata(metadata)))
 
 
 def with_held_out(df: DataFrame, id: str = "doc_id") -> DataFrame:
@@ -161,7 +190,8 @@ def with_held_out(df: DataFrame, id: str = "doc_id") -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, fitted on three quarters of the labels."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "n_chars")
     labels = with_held_out(spark.read.parquet(f"{data_dir}/labels.parquet")).filter(~F.col("held_out"))
-    scored = score_quality(with_held_out(documents), fit_quality(documents, labels))
+    machine = fit_quality(documents, labels, metadata=["n_chars"])
+    scored = score_quality(with_held_out(documents), machine, metadata=["n_chars"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= ACCEPTED_FROM).cast("int").alias("predicted"))
