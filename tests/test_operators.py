@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from steerage.operators.folds import holdout_split, kfold_assign, stratified_kfold_assign
 from steerage.operators.ranking import with_global_rank, with_group_rank
 from steerage.operators.stats import anova_scores, f_upper_tail_log10
-from steerage.plans import group_features, passenger_features, profiling
+from steerage.plans import group_features, logistic_jobs, passenger_features, profiling, validation
 from steerage.sources.manifest import load_stack
 
 
@@ -158,3 +158,17 @@ def test_rank_numbers_all_rows_in_order(spark):
     got = sorted((r["r"], r["v"], r["id"]) for r in with_global_rank(df, ["v", "id"], "r").collect())
     assert [g[0] for g in got] == list(range(3000))
     assert [(g[1], g[2]) for g in got] == sorted((g[1], g[2]) for g in got)
+
+
+def test_anova_ranks_strong_features_first(spark, data_dir):
+    rows = validation.anova_feature_scores(spark, data_dir).collect()
+    assert sorted(r.feature for r in rows) == sorted(validation.ANOVA_FEATURES)
+    expected = sorted(rows, key=lambda r: (r.neg_log10_p is None, -(r.neg_log10_p or 0), r.feature))
+    assert [r["rank"] for r in expected] == list(range(1, len(rows) + 1))
+
+
+def test_coefficients_are_fitted_on_complete_rows_only(spark):
+    rows = [("female", 3.0, 7.0), ("male", None, 7.0), ("male", 3.0, float("nan")), ("Male", 3.0, 7.0), (None, 3.0, 7.0), ("male", 1.0, 0.0)]
+    frame = spark.createDataFrame(rows, "Sex string, Age double, Fare double")
+    kept = logistic_jobs.coefficient_rows(frame).collect()
+    assert sorted((r.Sex, r.Age, r.female) for r in kept) == [("female", 3.0, 1), ("male", 1.0, 0)]
