@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from steerage.models import trees
 from steerage.plans import tree_jobs
+from steerage.session import spread
 from steerage.sources.manifest import load_stack
 
 
@@ -87,3 +88,11 @@ def test_merged_features_equal_a_plain_loop(spark):
     assert [row.position for row in found] == list(range(1, len(want) + 1)) and {row.feature for row in found} == set(want)
     firsts = {name: next(model for model, n, share, rank in ranked if n == name and rank <= 4) for name in want}
     assert {row.feature: row.model for row in found} == firsts
+
+
+def test_model_rows_fill_every_core(spark):
+    few = spark.range(4000).select("id", (F.col("id") % 7).alias("x")).coalesce(1)
+    rows = spread(few, "id")
+    assert rows.count() == 4000
+    assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert rows.agg(F.sum("x")).first() == few.agg(F.sum("x")).first()
