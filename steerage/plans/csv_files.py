@@ -12,6 +12,9 @@ from steerage.sources.sinks import csv_scan
 
 FORCED_TYPES = {c: "string" for c in ("Name", "Sex", "Ticket", "Cabin", "Embarked")} | {"Age": "double", "Fare": "double"}
 
+#: A file whose fields may hold line breaks is read by one task, so its length is limited.
+ROWS_PER_FILE = 200_000
+
 
 def typed_csv_scan(spark: SparkSession, data_dir: str, forced: dict | None = None) -> DataFrame:
     """Write the stored labelled rows as CSV and read them with ``forced`` types, others inferred.
@@ -20,6 +23,6 @@ def typed_csv_scan(spark: SparkSession, data_dir: str, forced: dict | None = Non
     """
     path = scratch_path(spark, "manifest_csv")
     exact = {"header": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    read_labelled(spark, data_dir).write.options(**exact).csv(path)
+    read_labelled(spark, data_dir).write.options(**exact, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     rows = csv_scan(spark, path, overrides=forced or FORCED_TYPES)
     return rows.select(*[clean_double(F.col(c)).alias(c) if kind == "double" else c for c, kind in rows.dtypes])
