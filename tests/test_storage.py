@@ -33,3 +33,10 @@ def test_replaced_removes_only_tables_that_it_reads_and_stored_made(spark, tmp_p
     assert not os.path.exists(_folder(first))
     assert os.path.exists(_folder(other)) and os.path.exists(f"{tmp_path}/own")
     assert second.count() == 5
+
+
+def test_files_of_model_rows_are_short(spark, monkeypatch):
+    monkeypatch.setattr(session, "MOST_ROWS_PER_FILE", 100)
+    rows = session.spread(spark.range(10_000), "id")
+    per_file = rows.groupBy(F.input_file_name()).count()
+    assert rows.count() == 10_000 and per_file.agg(F.max("count")).first()[0] <= 100
