@@ -69,8 +69,7 @@ def _ranking(judged: DataFrame) -> DataFrame:
     """(group, auc): how often a survivor of the group has a higher probability than a non-survivor."""
     died = F.col("Survived") == 0
     values = judged.groupBy("group", "probability").agg(F.count_if(died).alias("_n"), F.count_if(~died).alias("_ones"))
-    values = materialized(values)
-    ranked = running_counts(values.drop("_ones"), "group", "probability").join(values.drop("_n"), ["group", "probability"])
+    ranked = running_counts(values, "group", "probability")
     pairs = F.sum("_n") * F.sum("_ones")
     won = F.sum(F.col("_ones") * (F.col("_before") + F.col("_n") / 2))
     return ranked.groupBy("group").agg(F.when(pairs > 0, won / pairs).alias("auc"))
@@ -99,9 +98,9 @@ def group_report(scored: DataFrame) -> DataFrame:
 def survival_model_evaluation(spark: SparkSession, data_dir: str, k: int = EVALUATION_FOLDS) -> DataFrame:
     """How well the saved model's features predict passengers that were not fitted, overall and by group."""
     labelled = materialized(load_labelled_distinct(spark, data_dir))
-    folded = encode_passengers(labelled).join(stratified_kfold_assign(labelled, "PassengerId", "Survived", k), "PassengerId")
-    rows = materialized(folded.withColumns({f"_not{f}": (F.col("fold") != f).cast("double") for f in range(k)}))
-    rules = fit_l1_logistic_many(rows, FEATURES, "Survived", [f"_not{f}" for f in range(k)])
+    encoded = encode_passengers(labelled, keep=GROUPED_BY).select("PassengerId", "Survived", *FEATURES, *GROUPED_BY)
+    rows = materialized(encoded.join(stratified_kfold_assign(labelled, "PassengerId", "Survived", k), "PassengerId"))
+    weighted = rows.withColumns({f"_not{f}": (F.col("fold") != f).cast("double") for f in range(k)})
+    rules = fit_l1_logistic_many(weighted, FEATURES, "Survived", [f"_not{f}" for f in range(k)])
     probability = F.coalesce(*[F.when(F.col("fold") == f, rule.probability()) for f, rule in enumerate(rules)])
-    scored = rows.select("PassengerId", "Survived", probability.alias("probability"))
-    return group_report(scored.join(labelled.select("PassengerId", *GROUPED_BY), "PassengerId"))
+    return group_report(rows.select("Survived", *GROUPED_BY, probability.alias("probability")))

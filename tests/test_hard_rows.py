@@ -57,6 +57,12 @@ def test_quantiles_of_a_value_that_most_rows_share(spark):
     assert exact_quantiles(frame.filter("false"), "g", "v", [0.5]) == {}
 
 
+def test_running_counts_keep_the_other_columns(spark):
+    counted = spark.createDataFrame([("g", 2.0, 3, 7), ("g", 1.0, 2, 8), ("h", 5.0, 1, 9)], "g string, v double, _n long, ones long")
+    found = sorted(map(tuple, running_counts(counted, "g", "v").collect()))
+    assert found == [("g", 1.0, 2, 8, 0), ("g", 2.0, 3, 7, 2), ("h", 5.0, 1, 9, 0)]
+
+
 def test_summary_has_a_row_for_a_column_without_values(spark):
     frame = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
     for approx in (False, True):
